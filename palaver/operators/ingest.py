@@ -260,3 +260,21 @@ PARSE_HEADERS_SQL = (
 SELECT chat_id, line_no, date_raw, time_raw, sender, piece AS body, kind
 FROM pieces"""
 )
+
+
+def on_messages(select_sql: str, ctes: str = "") -> str:
+    """DuckDB SQL: ``select_sql`` over the messages CTE ``m`` (plus ``ctes``,
+    each starting with a comma)."""
+    return messages_sql() + ctes + "\n" + select_sql
+
+
+def top_sql(keys: list[str], item: str, k: int, source: str = "m", where: str = "") -> str:
+    """DuckDB SQL for a top-k ranking with the n-descending, item-ascending tie-break."""
+    ks = ", ".join(keys)
+    return f"""SELECT {ks}, {item}, n, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT {ks}, {item}, count(*) AS n,
+         row_number() OVER (PARTITION BY {ks} ORDER BY count(*) DESC, {item}) AS rank
+  FROM {source} {where} GROUP BY {ks}, {item}) WHERE rank <= {k}"""
+
+
+MESSAGES_FROM_SQL = on_messages("SELECT * FROM m WHERE sender = 'Swap Desk Bot'")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from palaver.config import NOTIFICATION_LABEL
 from palaver.functions.ranking import scope_keys
+from palaver.operators.ingest import on_messages
 
 
 def active_dates(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
@@ -79,3 +80,59 @@ def longest_silence(messages: DataFrame, by_sender: bool = False, label: str = N
     return scopes.join(gaps, keys, "left").select(
         *keys, F.coalesce(F.col("days"), F.lit(1).cast("long")).alias("days"), "from_date", "to_date"
     )
+
+
+# DuckDB reference SQL over the views export_lines and export_files.
+
+
+_L = NOTIFICATION_LABEL.replace("'", "''")
+
+
+def _dates_cte(by_sender: bool) -> str:
+    keys = "chat_id, sender" if by_sender else "chat_id"
+    cond = f" AND sender <> '{_L}'" if by_sender else ""
+    return f""",
+ad AS (SELECT DISTINCT {keys}, msg_date FROM m WHERE msg_date IS NOT NULL{cond}),
+dg AS (SELECT {keys}, msg_date, prev_date, date_diff('day', prev_date, msg_date) AS gap_days FROM (
+  SELECT *, lag(msg_date) OVER (PARTITION BY {keys} ORDER BY msg_date) AS prev_date FROM ad)
+  WHERE prev_date IS NOT NULL)"""
+
+
+def _gaps_sql(by_sender: bool) -> str:
+    keys = "chat_id, sender" if by_sender else "chat_id"
+    return on_messages(f"SELECT {keys}, msg_date, prev_date, gap_days FROM dg", _dates_cte(by_sender))
+
+
+def _streak_sql(by_sender: bool) -> str:
+    keys = "chat_id, sender" if by_sender else "chat_id"
+    return on_messages(
+        f"""SELECT {keys}, days, from_date, to_date FROM (
+  SELECT {keys}, days, from_date, to_date,
+         row_number() OVER (PARTITION BY {keys} ORDER BY days DESC, from_date) AS r FROM (
+    SELECT {keys}, count(*) AS days, min(msg_date) AS from_date, max(msg_date) AS to_date FROM (
+      SELECT *, msg_date - CAST(row_number() OVER (PARTITION BY {keys} ORDER BY msg_date) AS INTEGER) AS island
+      FROM ad) GROUP BY {keys}, island)) WHERE r = 1""",
+        _dates_cte(by_sender),
+    )
+
+
+def _silence_sql(by_sender: bool) -> str:
+    keys = "chat_id, sender" if by_sender else "chat_id"
+    on = " AND s.sender = b.sender" if by_sender else ""
+    skeys = "s.chat_id, s.sender" if by_sender else "s.chat_id"
+    return on_messages(
+        f"""SELECT {skeys}, CAST(coalesce(b.days, 1) AS BIGINT) AS days, b.from_date, b.to_date
+FROM (SELECT DISTINCT {keys} FROM ad) s LEFT JOIN (
+  SELECT {keys}, gap_days AS days, prev_date AS from_date, msg_date AS to_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY gap_days DESC, prev_date) AS r
+    FROM dg WHERE gap_days > 1) WHERE r = 1) b ON s.chat_id = b.chat_id{on}""",
+        _dates_cte(by_sender),
+    )
+
+
+DAY_GAPS_SQL = _gaps_sql(False)
+DAY_GAPS_BY_SENDER_SQL = _gaps_sql(True)
+LONGEST_STREAK_SQL = _streak_sql(False)
+LONGEST_STREAK_BY_SENDER_SQL = _streak_sql(True)
+LONGEST_SILENCE_SQL = _silence_sql(False)
+LONGEST_SILENCE_BY_SENDER_SQL = _silence_sql(True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from palaver.config import NOTIFICATION_LABEL, SEQUENCE_BLOCK
 from palaver.functions.ordered import block_of, previous_values, running_sum
 from palaver.functions.stats import exact_median
+from palaver.operators.ingest import on_messages
 
 # H:mm / HH:mm, or h:mm then a space, U+202F or U+00A0 and AM/PM; optional :ss.
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:[ \x{202F}\x{00A0}]([AaPp][Mm]))?\z"
@@ -133,3 +134,75 @@ def reply_gaps(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) -> DataFra
     return agg.join(med, ["chat_id", "sender"], "inner").select(
         "chat_id", "sender", "n_replies", "median_gap_min", "max_gap_min"
     )
+
+
+# DuckDB reference SQL over the views export_lines and export_files.
+
+
+_L = NOTIFICATION_LABEL.replace("'", "''")
+_TP = "'^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:[ \\x{202F}\\x{00A0}]([AaPp][Mm]))?$'"
+
+TIMESTAMPS_SQL = f""",
+tp AS (
+  SELECT chat_id, msg_no, msg_date, regexp_matches(time_raw, {_TP}) AS ok,
+         TRY_CAST(regexp_extract(time_raw, {_TP}, 1) AS INTEGER) AS h,
+         TRY_CAST(regexp_extract(time_raw, {_TP}, 2) AS INTEGER) AS mi,
+         coalesce(TRY_CAST(nullif(regexp_extract(time_raw, {_TP}, 3), '') AS INTEGER), 0) AS s,
+         upper(regexp_extract(time_raw, {_TP}, 4)) AS ap
+  FROM m
+), tsx AS (
+  SELECT chat_id, msg_no, msg_date, CAST(CASE
+      WHEN NOT ok OR mi > 59 OR s > 59 THEN NULL
+      WHEN ap = '' AND h <= 23 THEN h
+      WHEN ap = 'AM' AND h BETWEEN 1 AND 12 THEN h % 12
+      WHEN ap = 'PM' AND h BETWEEN 1 AND 12 THEN h % 12 + 12 END AS INTEGER) AS hour, mi, s
+  FROM tp
+), ts AS (
+  SELECT chat_id, msg_no, msg_date, hour,
+         CASE WHEN hour IS NOT NULL AND msg_date IS NOT NULL THEN
+           make_timestamp(year(msg_date), month(msg_date), day(msg_date), hour, mi, s) END AS msg_ts
+  FROM tsx
+)"""
+
+PARSE_TIMESTAMPS_SQL = on_messages("SELECT chat_id, msg_no, msg_date, hour, msg_ts FROM ts", TIMESTAMPS_SQL)
+HOURLY_ACTIVITY_SQL = on_messages(
+    "SELECT chat_id, hour, count(*) AS n FROM ts WHERE hour IS NOT NULL GROUP BY chat_id, hour", TIMESTAMPS_SQL
+)
+SESSIONS_SQL = TIMESTAMPS_SQL + f""",
+tm AS (SELECT m.chat_id, m.msg_no, m.sender, ts.msg_ts FROM m JOIN ts ON m.chat_id = ts.chat_id AND m.msg_no = ts.msg_no
+       WHERE ts.msg_ts IS NOT NULL),
+tl AS (SELECT *, lag(msg_ts) OVER (PARTITION BY chat_id ORDER BY msg_no) AS prev_ts FROM tm),
+tsn AS (SELECT *, sum(CASE WHEN prev_ts IS NULL OR date_diff('second', prev_ts, msg_ts) > 3600 THEN 1 ELSE 0 END)
+          OVER (PARTITION BY chat_id ORDER BY msg_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+        FROM tl),
+sess AS (
+  SELECT chat_id, CAST(session_no AS BIGINT) AS session_no, min(msg_no) AS first_msg_no, max(msg_no) AS last_msg_no,
+         count(*) AS n_messages, count(DISTINCT CASE WHEN sender <> '{_L}' THEN sender END) AS n_senders,
+         arg_min(sender, msg_no) AS starter, arg_min(msg_ts, msg_no) AS start_ts, arg_max(msg_ts, msg_no) AS end_ts
+  FROM tsn GROUP BY chat_id, session_no)"""
+CONVERSATION_SESSIONS_SQL = on_messages("SELECT * FROM sess", SESSIONS_SQL)
+SESSION_STARTERS_SQL = on_messages(
+    """SELECT chat_id, starter AS sender, count(*) AS n_started,
+       CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY chat_id) AS share
+FROM sess GROUP BY chat_id, starter""",
+    SESSIONS_SQL,
+)
+REPLY_TRANSITIONS_SQL = on_messages(
+    """SELECT chat_id, prev_sender AS from_sender, sender AS to_sender, count(*) AS n FROM (
+  SELECT chat_id, sender, lag(sender) OVER (PARTITION BY chat_id ORDER BY msg_no) AS prev_sender
+  FROM m WHERE kind = 'message')
+WHERE prev_sender IS NOT NULL AND prev_sender <> sender GROUP BY chat_id, prev_sender, sender"""
+)
+REPLY_GAPS_SQL = on_messages(
+    """SELECT chat_id, sender, count(*) AS n_replies, quantile_cont(gap, 0.5) AS median_gap_min,
+       max(gap) AS max_gap_min FROM (
+  SELECT chat_id, sender, date_diff('second', prev_ts, msg_ts) / 60.0 AS gap FROM (
+    SELECT m.chat_id, m.msg_no, m.sender, ts.msg_ts,
+           lag(m.sender) OVER (PARTITION BY m.chat_id ORDER BY m.msg_no) AS prev_sender,
+           lag(ts.msg_ts) OVER (PARTITION BY m.chat_id ORDER BY m.msg_no) AS prev_ts
+    FROM m JOIN ts ON m.chat_id = ts.chat_id AND m.msg_no = ts.msg_no WHERE m.kind = 'message')
+  WHERE prev_sender IS NOT NULL AND prev_sender <> sender AND msg_ts IS NOT NULL
+        AND prev_ts IS NOT NULL AND msg_ts >= prev_ts)
+GROUP BY chat_id, sender""",
+    TIMESTAMPS_SQL,
+)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from palaver.config import LIMITS, LONG_WORD_MIN_UNITS, SMILEYS, STOP_TOKENS
 from palaver.functions.ranking import scope_keys, top_k
 from palaver.functions.text import smiley_token, utf16_length
+from palaver.operators.ingest import on_messages, top_sql
+from palaver.sources.lexicon import LOAD_LEXICON_SQL
 
 
 def tokenize(messages: DataFrame, stop_tokens: Sequence[str] = STOP_TOKENS) -> DataFrame:
@@ -127,3 +129,40 @@ tk AS (
 
 UTF16_LEN_SQL = "(length({t}) + length(regexp_replace({t}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
 SMILEY_MATCH_SQL = "regexp_full_match({t}, '[" + SMILEYS + "]+')"
+
+
+# DuckDB reference SQL over the views export_lines, export_files and word_lists.
+
+
+_FLAGGED = f"token IN (SELECT word FROM ({LOAD_LEXICON_SQL}) WHERE list_name = 'flagged')"
+_LONG = UTF16_LEN_SQL.format(t="token") + " >= 5"
+_SMILEY_USES = ",\nsm AS (SELECT *, right(token, 1) AS smiley FROM tk WHERE " + SMILEY_MATCH_SQL.format(t="token") + ")"
+
+TOKENIZE_SQL = on_messages("SELECT chat_id, msg_no, sender, pos, token FROM tk", TOKENS_SQL)
+TOP_WORDS_SQL = on_messages(top_sql(["chat_id"], "token", 5, "tk"), TOKENS_SQL)
+TOP_WORDS_BY_SENDER_SQL = on_messages(top_sql(["chat_id", "sender"], "token", 3, "tk"), TOKENS_SQL)
+TOP_LONG_WORDS_SQL = on_messages(top_sql(["chat_id"], "token", 10, "tk", f"WHERE {_LONG}"), TOKENS_SQL)
+TOP_LONG_WORDS_BY_SENDER_SQL = on_messages(
+    top_sql(["chat_id", "sender"], "token", 4, "tk", f"WHERE {_LONG}"), TOKENS_SQL
+)
+TOP_SMILEYS_SQL = on_messages(top_sql(["chat_id"], "smiley", 10, "sm"), TOKENS_SQL + _SMILEY_USES)
+TOP_SMILEYS_BY_SENDER_SQL = on_messages(
+    top_sql(["chat_id", "sender"], "smiley", 5, "sm"), TOKENS_SQL + _SMILEY_USES
+)
+TOP_FLAGGED_WORDS_SQL = on_messages(top_sql(["chat_id"], "token", 10, "tk", f"WHERE {_FLAGGED}"), TOKENS_SQL)
+TOP_FLAGGED_WORDS_BY_SENDER_SQL = on_messages(
+    top_sql(["chat_id", "sender"], "token", 5, "tk", f"WHERE {_FLAGGED}"), TOKENS_SQL
+)
+CORPUS_TOP_WORDS_SQL = on_messages(
+    """SELECT token, n, n_chats, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT token, count(*) AS n, count(DISTINCT chat_id) AS n_chats,
+         row_number() OVER (ORDER BY count(*) DESC, token) AS rank
+  FROM tk GROUP BY token) WHERE rank <= 100""",
+    TOKENS_SQL,
+)
+FLAGGED_MESSAGES_SQL = on_messages(
+    f"""SELECT m.chat_id, m.msg_no, m.sender, m.msg_date, c.n_flagged FROM m JOIN (
+  SELECT chat_id, msg_no, count(*) AS n_flagged FROM tk WHERE {_FLAGGED} GROUP BY chat_id, msg_no) c
+ON m.chat_id = c.chat_id AND m.msg_no = c.msg_no""",
+    TOKENS_SQL,
+)
