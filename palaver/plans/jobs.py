@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palaver.operators import counts, ingest, spans, timeline, tokens
+from palaver.operators import catalog, counts, feed, ingest, sentiment, sketches, spans, timeline, tokens
+from palaver.plans import pipeline, report
+from palaver.plans import stats as chat_stats_plan
+from palaver.sources import report as report_sink
 from palaver.sources.lexicon import load_lexicon, words_of
-from palaver.sources.tables import read_table
+from palaver.sources.tables import job_dir, read_table
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -239,3 +242,127 @@ def reply_transitions(spark, folder):
 
 def reply_gaps(spark, folder):
     return timeline.reply_gaps(messages_of(spark, folder))
+
+
+# The second app's feed
+
+
+def feed_events_of(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_events")
+
+
+def feed_dedupe(spark, folder):
+    return feed.feed_dedupe(feed_events_of(spark, folder))
+
+
+def feed_upsert_messages(spark, folder):
+    return feed.feed_upsert_messages(feed_events_of(spark, folder))
+
+
+def feed_to_messages(spark, folder):
+    return feed.feed_to_messages(feed.feed_upsert_messages(feed_events_of(spark, folder)))
+
+
+def feed_chat_stats(spark, folder):
+    return chat_stats_plan.chat_stats(feed_to_messages(spark, folder), flagged_words_of(spark, folder))
+
+
+def feed_edit_history(spark, folder):
+    return feed.feed_edit_history(feed.feed_dedupe(feed_events_of(spark, folder)))
+
+
+def feed_attachment_stats(spark, folder):
+    return feed.feed_attachment_stats(feed.latest_versions(feed.feed_dedupe(feed_events_of(spark, folder))))
+
+
+def feed_late_arrivals(spark, folder):
+    return feed.feed_late_arrivals(feed.feed_dedupe(feed_events_of(spark, folder)))
+
+
+# Composition
+
+
+def stored_messages(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Ingest the folder's exports into ``job``'s own messages table and read it back."""
+    path = job_dir(spark, f"{job}/messages", folder)
+    return pipeline.ingest_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
+
+
+def chat_stats(spark, folder):
+    messages = stored_messages(spark, folder, "chat_stats")
+    return chat_stats_plan.chat_stats(messages, flagged_words_of(spark, folder))
+
+
+def render_report(spark, folder):
+    messages = stored_messages(spark, folder, "render_report")
+    stats = chat_stats_plan.chat_stats(messages, flagged_words_of(spark, folder))
+    return report.render_report(stats, counts.list_senders(messages), files_of(spark, folder))
+
+
+def write_report(spark, folder):
+    out = job_dir(spark, "write_report", folder)
+    report_sink.write_report(render_report(spark, folder), out)
+    return report_sink.read_report(spark, out)
+
+
+def ingest_exports(spark, folder):
+    path = job_dir(spark, "ingest_exports", folder)
+    return pipeline.ingest_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
+
+
+def analyze_exports(spark, folder):
+    out = job_dir(spark, "analyze_exports", folder)
+    return pipeline.analyze_exports(
+        spark, lines_of(spark, folder), files_of(spark, folder), read_table(spark, folder, "word_lists"), out
+    )
+
+
+def validate_exports(spark, folder):
+    path = job_dir(spark, "validate_exports", folder)
+    pipeline.validate_exports(lines_of(spark, folder), files_of(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def quarantine_bad_lines(spark, folder):
+    out = job_dir(spark, "quarantine_bad_lines", folder)
+    lines, files = lines_of(spark, folder), files_of(spark, folder)
+    pipeline.quarantine_bad_lines(lines, files).write.mode("overwrite").parquet(f"{out}/quarantine")
+    pipeline.store_messages(pipeline.clean_messages(ingest.assemble_messages(lines, files)), f"{out}/clean_messages")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+# Upload catalog
+
+
+def latest_exports(spark, folder):
+    return catalog.latest_exports(files_of(spark, folder))
+
+
+def merge_reexports(spark, folder):
+    return catalog.merge_reexports(messages_of(spark, folder), files_of(spark, folder))
+
+
+# Sentiment from word lists
+
+
+def lexicon_sentiment_daily(spark, folder):
+    return sentiment.lexicon_sentiment_daily(messages_of(spark, folder), lexicon_of(spark, folder))
+
+
+def sender_sentiment(spark, folder):
+    return sentiment.sender_sentiment(messages_of(spark, folder), lexicon_of(spark, folder))
+
+
+# Sketches
+
+
+def approx_distinct_words(spark, folder):
+    return sketches.approx_distinct_words(messages_of(spark, folder))
+
+
+def approx_length_quantiles(spark, folder):
+    return sketches.approx_length_quantiles(messages_of(spark, folder))
+
+
+def approx_corpus_heavy_hitters(spark, folder):
+    return sketches.approx_corpus_heavy_hitters(messages_of(spark, folder))

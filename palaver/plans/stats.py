@@ -14,7 +14,10 @@ from palaver.config import LIMITS, MEDIA_PLACEHOLDER, NOTIFICATION_LABEL, SMILEY
 from palaver.functions.ranking import top_k
 from palaver.functions.text import smiley_token, utf16_length
 from palaver.operators.spans import longest_silence, longest_streak
-from palaver.operators.tokens import tokenize
+from palaver.operators.feed import FEED_TO_MESSAGES_SQL
+from palaver.operators.ingest import messages_sql, top_sql
+from palaver.operators.tokens import SMILEY_MATCH_SQL, TOKENS_SQL, UTF16_LEN_SQL, tokenize
+from palaver.sources.lexicon import LOAD_LEXICON_SQL
 
 STAT_COLUMNS = ["chat_id", "scope", "sender", "stat", "rank", "item", "n", "from_date", "to_date"]
 
@@ -112,3 +115,84 @@ def chat_stats(messages: DataFrame, flagged_words: DataFrame, label: str = NOTIF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB reference SQL.
+
+
+def chat_stats_sql(prefix: str) -> str:
+    """The statistics table over a messages CTE ``m`` defined by ``prefix``
+    (a ``WITH ...`` clause); the flagged list comes from the view word_lists."""
+    label = NOTIFICATION_LABEL.replace("'", "''")
+    long_cond = UTF16_LEN_SQL.format(t="token") + " >= 5"
+    smiley_cond = SMILEY_MATCH_SQL.format(t="token")
+    ctes = (
+        TOKENS_SQL
+        + f""",
+fl AS (SELECT DISTINCT word FROM ({LOAD_LEXICON_SQL}) WHERE list_name = 'flagged'),
+sm AS (SELECT *, right(token, 1) AS smiley FROM tk WHERE {smiley_cond}),
+adc AS (SELECT DISTINCT chat_id, msg_date FROM m WHERE msg_date IS NOT NULL),
+ads AS (SELECT DISTINCT chat_id, sender, msg_date FROM m WHERE msg_date IS NOT NULL AND sender <> '{label}')
+"""
+    )
+
+    def ranked(stat: str, by_sender: bool, item: str, source: str, where: str = "") -> str:
+        keys = ["chat_id", "sender"] if by_sender else ["chat_id"]
+        k = LIMITS[stat][1 if by_sender else 0]
+        sender = "sender" if by_sender else "CAST(NULL AS VARCHAR)"
+        scope = "sender" if by_sender else "chat"
+        return f"""SELECT chat_id, '{scope}' AS scope, {sender} AS sender, '{stat}' AS stat,
+  CAST(rank AS INTEGER) AS rank, CAST({item} AS VARCHAR) AS item, CAST(n AS BIGINT) AS n,
+  CAST(NULL AS DATE) AS from_date, CAST(NULL AS DATE) AS to_date
+FROM ({top_sql(keys, item, k, source, where)})"""
+
+    def spans(by_sender: bool) -> list[str]:
+        keys = "chat_id, sender" if by_sender else "chat_id"
+        src = "ads" if by_sender else "adc"
+        sender = "s.sender" if by_sender else "CAST(NULL AS VARCHAR)"
+        scope = "sender" if by_sender else "chat"
+        on = " AND s.sender = b.sender" if by_sender else ""
+        streak = f"""SELECT chat_id, '{scope}' AS scope, {sender.replace('s.', '')} AS sender, 'streak' AS stat,
+  CAST(1 AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS item, CAST(days AS BIGINT) AS n, from_date, to_date FROM (
+  SELECT {keys}, days, from_date, to_date,
+         row_number() OVER (PARTITION BY {keys} ORDER BY days DESC, from_date) AS r FROM (
+    SELECT {keys}, count(*) AS days, min(msg_date) AS from_date, max(msg_date) AS to_date FROM (
+      SELECT *, msg_date - CAST(row_number() OVER (PARTITION BY {keys} ORDER BY msg_date) AS INTEGER) AS island
+      FROM {src}) GROUP BY {keys}, island)) WHERE r = 1"""
+        silence = f"""SELECT s.chat_id, '{scope}' AS scope, {sender} AS sender, 'silence' AS stat,
+  CAST(1 AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS item, CAST(coalesce(b.days, 1) AS BIGINT) AS n,
+  b.from_date, b.to_date
+FROM (SELECT DISTINCT {keys} FROM {src}) s LEFT JOIN (
+  SELECT {keys}, gap AS days, prev_date AS from_date, msg_date AS to_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY gap DESC, prev_date) AS r FROM (
+      SELECT {keys}, msg_date, prev_date, date_diff('day', prev_date, msg_date) AS gap FROM (
+        SELECT *, lag(msg_date) OVER (PARTITION BY {keys} ORDER BY msg_date) AS prev_date FROM {src})
+      WHERE prev_date IS NOT NULL) WHERE gap > 1) WHERE r = 1) b ON s.chat_id = b.chat_id{on}"""
+        return [streak, silence]
+
+    media = "text = '<Media omitted>'"
+    parts = [
+        ranked("senders", False, "sender", "m"),
+        """SELECT chat_id, 'sender', sender, 'senders', CAST(1 AS INTEGER), sender, count(*),
+  CAST(NULL AS DATE), CAST(NULL AS DATE) FROM m GROUP BY chat_id, sender""",
+        f"""SELECT chat_id, 'chat', CAST(NULL AS VARCHAR), 'media', CAST(1 AS INTEGER), CAST(NULL AS VARCHAR),
+  CAST(count(*) FILTER (WHERE {media}) AS BIGINT), CAST(NULL AS DATE), CAST(NULL AS DATE) FROM m GROUP BY chat_id""",
+        f"""SELECT chat_id, 'sender', sender, 'media', CAST(1 AS INTEGER), CAST(NULL AS VARCHAR),
+  CAST(count(*) FILTER (WHERE {media}) AS BIGINT), CAST(NULL AS DATE), CAST(NULL AS DATE) FROM m GROUP BY chat_id, sender""",
+    ]
+    for by_sender in (False, True):
+        parts += [
+            ranked("dates", by_sender, "date_raw", "m"),
+            ranked("times", by_sender, "time_raw", "m"),
+            ranked("texts", by_sender, "text", "m", f"WHERE NOT ({media})"),
+            ranked("words", by_sender, "token", "tk"),
+            ranked("long_words", by_sender, "token", "tk", f"WHERE {long_cond}"),
+            ranked("flagged_words", by_sender, "token", "tk", "WHERE token IN (SELECT word FROM fl)"),
+            ranked("smileys", by_sender, "smiley", "sm"),
+            *spans(by_sender),
+        ]
+    return prefix + ctes + "\n" + "\nUNION ALL\n".join(parts)
+
+
+CHAT_STATS_SQL = chat_stats_sql(messages_sql())
+FEED_CHAT_STATS_SQL = chat_stats_sql(f"WITH m AS ({FEED_TO_MESSAGES_SQL})\n")

@@ -18,7 +18,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs store tables, reports and streaming checkpoints under it, so that
     every executor sees them and they outlive a lost executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:

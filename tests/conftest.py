@@ -12,6 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def spark():
     from pyspark.sql import SparkSession
 
+    scratch = tempfile.mkdtemp(prefix="palaver-tests-")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("palaver-tests")
@@ -20,12 +21,11 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="palaver-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(scratch)
     yield session
     session.stop()
