@@ -229,3 +229,16 @@ FEED_LATE_ARRIVALS_SQL = f"""
 SELECT msg_id, version, room_id, event_at, received_at,
        (epoch_us(received_at) - epoch_us(event_at)) / 3600000000.0 AS delay_hours
 FROM ({FEED_DEDUPE_SQL}) WHERE (epoch_us(received_at) - epoch_us(event_at)) / 3600000000.0 > 24"""
+
+
+def reduce_feed_versions(rows: DataFrame) -> DataFrame:
+    """Per msg_id keep the highest version, its earliest-received copy.
+
+    Used as the merge rule of the feed state table: a lower version never
+    replaces a higher one and a re-delivered copy changes nothing. Delete
+    versions stay as tombstones so a late, older version cannot revive a
+    deleted message.
+    """
+    cols = [c for c in rows.columns if c != "msg_id"]
+    order = F.struct(F.col("version"), F.negative(F.unix_micros("received_at")))
+    return rows.groupBy("msg_id").agg(F.max_by(F.struct(*cols), order).alias("row")).select("msg_id", "row.*")

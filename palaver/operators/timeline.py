@@ -14,11 +14,10 @@ from palaver.operators.ingest import on_messages
 TIME_PATTERN = r"^([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?(?:[ \x{202F}\x{00A0}]([AaPp][Mm]))?\z"
 
 
-def parse_timestamps(messages: DataFrame) -> DataFrame:
-    """Hour of day and wall-clock timestamp of each message.
-
-    Columns: chat_id, msg_no, msg_date, hour, msg_ts (timestamp_ntz).
-    """
+def with_timestamps(messages: DataFrame) -> DataFrame:
+    """Add ``hour`` (int) and ``msg_ts`` (timestamp_ntz) parsed from
+    ``time_raw`` and ``msg_date``; both are null when the clock time does not
+    parse, and ``msg_ts`` also when the date is missing."""
     t = F.col("time_raw")
     ok = t.rlike(TIME_PATTERN)
     h = F.regexp_extract(t, TIME_PATTERN, 1).try_cast("int")
@@ -32,14 +31,23 @@ def parse_timestamps(messages: DataFrame) -> DataFrame:
         .when((ap == "AM") & (h >= 1) & (h <= 12), h % 12)
         .when((ap == "PM") & (h >= 1) & (h <= 12), h % 12 + 12)
     ).cast("int")
-    d = messages.select("chat_id", "msg_no", "msg_date", hour.alias("hour"), mi.alias("__mi"), s.alias("__s"))
+    d = messages.withColumn("hour", hour).withColumn("__mi", mi).withColumn("__s", s)
     ts = F.when(
         F.col("hour").isNotNull() & F.col("msg_date").isNotNull(),
         F.make_timestamp_ntz(
             F.year("msg_date"), F.month("msg_date"), F.dayofmonth("msg_date"), F.col("hour"), F.col("__mi"), F.col("__s")
         ),
     )
-    return d.select("chat_id", "msg_no", "msg_date", "hour", ts.alias("msg_ts"))
+    return d.withColumn("msg_ts", ts).drop("__mi", "__s")
+
+
+def parse_timestamps(messages: DataFrame) -> DataFrame:
+    """Hour of day and wall-clock timestamp of each message.
+
+    Columns: chat_id, msg_no, msg_date, hour, msg_ts (timestamp_ntz).
+    """
+    m = messages.select("chat_id", "msg_no", "msg_date", "time_raw")
+    return with_timestamps(m).select("chat_id", "msg_no", "msg_date", "hour", "msg_ts")
 
 
 def hourly_activity(messages: DataFrame) -> DataFrame:
@@ -53,8 +61,7 @@ def hourly_activity(messages: DataFrame) -> DataFrame:
 
 
 def _timed(messages: DataFrame) -> DataFrame:
-    ts = parse_timestamps(messages).select("chat_id", "msg_no", "msg_ts")
-    return messages.join(ts, ["chat_id", "msg_no"], "inner")
+    return with_timestamps(messages)
 
 
 def conversation_sessions(
@@ -70,7 +77,8 @@ def conversation_sessions(
     step backwards never does). Columns: chat_id, session_no, first_msg_no,
     last_msg_no, n_messages, n_senders, starter, start_ts, end_ts.
     """
-    timed = _timed(messages).where(F.col("msg_ts").isNotNull()).select("chat_id", "msg_no", "sender", "msg_ts")
+    m = messages.select("chat_id", "msg_no", "sender", "time_raw", "msg_date")
+    timed = _timed(m).where(F.col("msg_ts").isNotNull()).select("chat_id", "msg_no", "sender", "msg_ts")
     blk = block_of("msg_no", block_size)
     p = previous_values(timed, ["chat_id"], ["msg_no"], ["msg_ts"], blk)
     starts = F.col("prev_msg_ts").isNull() | (
