@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palaver.operators import catalog, counts, feed, ingest, sentiment, sketches, spans, timeline, tokens
+from palaver.operators import catalog, counts, feed, ingest, models, sentiment, sketches, spans, timeline, tokens
 from palaver.plans import pipeline, report
 from palaver.plans import stats as chat_stats_plan
 from palaver.sources import report as report_sink
@@ -366,3 +366,16 @@ def approx_length_quantiles(spark, folder):
 
 def approx_corpus_heavy_hitters(spark, folder):
     return sketches.approx_corpus_heavy_hitters(messages_of(spark, folder))
+
+
+# Models
+
+
+def message_sentiment_model(spark, folder):
+    deduped = feed.feed_dedupe(feed_events_of(spark, folder))
+    current = feed.current_messages(feed.latest_versions(deduped))
+    return models.message_sentiment_model(deduped, read_table(spark, folder, "feed_labels"), current)
+
+
+def chat_topics_lda(spark, folder):
+    return models.chat_topics_lda(messages_of(spark, folder), files_of(spark, folder))
