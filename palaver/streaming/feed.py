@@ -111,5 +111,7 @@ SELECT room_id, sender,
        CAST(count(*) FILTER (WHERE op = 'post') AS BIGINT) AS n_posts,
        CAST(count(*) FILTER (WHERE op = 'edit') AS BIGINT) AS n_edits,
        CAST(count(*) FILTER (WHERE op = 'delete') AS BIGINT) AS n_deletes
-FROM (SELECT DISTINCT msg_id, version, op, room_id, sender FROM feed_events)
+FROM (SELECT msg_id, version, op, room_id, sender FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_id, version ORDER BY received_at) AS rn FROM feed_events)
+  WHERE rn = 1)
 GROUP BY room_id, sender"""
