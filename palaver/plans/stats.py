@@ -1,22 +1,22 @@
 """All eleven chat statistics at both scopes as one long table.
 
-Each count is taken once at (chat, sender, item) level; the whole-chat
-figures are sums of those, so message rows are shuffled once per statistic
-and the per-sender scope is a grouping key, never a loop over senders.
+Each message is expanded once into the (statistic, item) pairs it counts
+toward; one aggregation counts them per (chat, sender), the whole-chat
+figures are sums of those, and the per-sender scope is a grouping key,
+never a loop over senders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from palaver.config import LIMITS, MEDIA_PLACEHOLDER, NOTIFICATION_LABEL, SMILEYS
-from palaver.functions.ranking import top_k
+from palaver.config import LIMITS, LONG_WORD_MIN_UNITS, MEDIA_PLACEHOLDER, NOTIFICATION_LABEL, SMILEYS, STOP_TOKENS
 from palaver.functions.text import smiley_token, utf16_length
 from palaver.operators.spans import longest_silence, longest_streak
 from palaver.operators.feed import FEED_TO_MESSAGES_SQL
 from palaver.operators.ingest import messages_sql, top_sql
-from palaver.operators.tokens import SMILEY_MATCH_SQL, TOKENS_SQL, UTF16_LEN_SQL, tokenize
+from palaver.operators.tokens import SMILEY_MATCH_SQL, TOKENS_SQL, UTF16_LEN_SQL
 from palaver.sources.lexicon import LOAD_LEXICON_SQL
 
 STAT_COLUMNS = ["chat_id", "scope", "sender", "stat", "rank", "item", "n", "from_date", "to_date"]
@@ -37,31 +37,87 @@ SECTIONS = [
 ]
 
 
-def _both_scopes(per_sender: DataFrame, item: str, stat: str) -> list[DataFrame]:
-    """Rank (chat_id, sender, item, n) counts at sender scope and, summed, at chat scope."""
-    k_chat, k_sender = LIMITS[stat]
-    sender_rank = top_k(per_sender, ["chat_id", "sender"], item, k_sender)
-    chat_counts = per_sender.groupBy("chat_id", item).agg(F.sum("n").cast("long").alias("n"))
-    chat_rank = top_k(chat_counts, ["chat_id"], item, k_chat)
-    return [
-        _rows(chat_rank, "chat", stat, F.col(item)),
-        _rows(sender_rank, "sender", stat, F.col(item)),
-    ]
+def _item(stat: str, value: Column, v: Column | None = None) -> Column:
+    return F.struct(
+        F.lit(stat).alias("stat"),
+        value.cast("string").alias("item"),
+        (v if v is not None else F.lit(1)).cast("long").alias("v"),
+    )
+
+
+def _items(messages: DataFrame) -> DataFrame:
+    """Every (stat, item, v) a message contributes to the count statistics.
+
+    v is 1 except for 'media', which every message carries with v = 1 for
+    the placeholder and 0 otherwise, so senders without media keep a zero.
+    Optional items are null and dropped after the explode, which keeps the
+    whole expansion in generated code. Columns: chat_id, sender, stat, item, v.
+    """
+    is_media = F.col("text") == F.lit(MEDIA_PLACEHOLDER)
+    per_message = messages.select(
+        "chat_id",
+        "sender",
+        F.explode(
+            F.array(
+                _item("senders", F.col("sender")),
+                _item("media", F.lit(None), is_media.cast("long")),
+                _item("dates", F.col("date_raw")),
+                _item("times", F.col("time_raw")),
+                F.when(~is_media, _item("texts", F.col("text"))),
+            )
+        ).alias("x"),
+    )
+    tok = F.col("token")
+    per_token = (
+        messages.select("chat_id", "sender", F.explode(F.split(F.col("text"), " ", -1)).alias("token"))
+        .where(~tok.isin(*STOP_TOKENS))
+        .select(
+            "chat_id",
+            "sender",
+            F.explode(
+                F.array(
+                    _item("words", tok),
+                    F.when(utf16_length(tok) >= LONG_WORD_MIN_UNITS, _item("long_words", tok)),
+                    F.when(smiley_token(tok, SMILEYS), _item("smileys", F.substring(tok, -1, 1))),
+                )
+            ).alias("x"),
+        )
+    )
+    return per_message.unionByName(per_token).where(F.col("x").isNotNull()).select("chat_id", "sender", "x.*")
+
 
+def _limits() -> Column:
+    return F.create_map(*[x for stat, (kc, ks) in LIMITS.items() for x in (F.lit(stat), F.lit(kc), F.lit(f"{stat}:s"), F.lit(ks))])
 
-def _rows(df: DataFrame, scope: str, stat: str, item: Column | None, n: str = "n") -> DataFrame:
+
+def _ranked(counts: DataFrame, keys: list[str], scope: str) -> DataFrame:
+    """Rank every count statistic of a scope in one window.
+
+    The literal bound (the largest limit) lets Spark cut each partition to at
+    most that many rows per scope and statistic before the shuffle; the
+    per-statistic limit is applied after.
+    """
+    w = Window.partitionBy(*keys, "stat").orderBy(F.desc("n"), F.asc("item"))
+    largest = max(max(v) for v in LIMITS.values())
+    key = F.col("stat") if scope == "chat" else F.concat(F.col("stat"), F.lit(":s"))
+    k = F.coalesce(F.element_at(_limits(), key), F.lit(1))
+    ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(largest))
+    return ranked.where(F.col("rank") <= k)
+
+
+def _rows(df: DataFrame, scope: str, has_items: bool, n: str = "n") -> DataFrame:
     sender = F.col("sender") if scope == "sender" else F.lit(None).cast("string")
-    has_span = stat in ("streak", "silence")
+    spans = not has_items
     return df.select(
         "chat_id",
         F.lit(scope).alias("scope"),
         sender.alias("sender"),
-        F.lit(stat).alias("stat"),
-        (F.col("rank") if item is not None else F.lit(1)).cast("int").alias("rank"),
-        (item if item is not None else F.lit(None)).cast("string").alias("item"),
+        F.col("stat"),
+        (F.col("rank") if has_items else F.lit(1)).cast("int").alias("rank"),
+        (F.col("item") if has_items else F.lit(None)).cast("string").alias("item"),
         F.col(n).cast("long").alias("n"),
-        (F.col("from_date") if has_span else F.lit(None)).cast("date").alias("from_date"),
-        (F.col("to_date") if has_span else F.lit(None)).cast("date").alias("to_date"),
+        (F.col("from_date") if spans else F.lit(None)).cast("date").alias("from_date"),
+        (F.col("to_date") if spans else F.lit(None)).cast("date").alias("to_date"),
     )
 
 
@@ -69,48 +125,27 @@ def chat_stats(messages: DataFrame, flagged_words: DataFrame, label: str = NOTIF
     """The eleven statistics for every chat (scope 'chat') and every sender
     of it (scope 'sender'), one row per ranked item or value.
 
+    All nine count statistics come from one aggregation of (chat, sender,
+    stat, item) pairs; the chat scope sums those, and each scope is ranked
+    by one window. Flagged words are the listed words among the word counts.
     Columns: chat_id, scope, sender, stat, rank, item, n, from_date, to_date.
     """
-    m = messages
-    one = F.lit(1)
-    is_media = F.col("text") == F.lit(MEDIA_PLACEHOLDER)
-
-    per_sender = m.groupBy("chat_id", "sender").agg(
-        F.count(one).alias("n"), F.count_if(is_media).cast("long").alias("media")
-    )
-    parts: list[DataFrame] = []
-    senders_chat = top_k(per_sender.select("chat_id", "sender", "n"), ["chat_id"], "sender", LIMITS["senders"][0])
-    parts.append(_rows(senders_chat, "chat", "senders", F.col("sender")))
-    parts.append(_rows(per_sender.withColumn("rank", F.lit(1)), "sender", "senders", F.col("sender")))
-
-    media_chat = per_sender.groupBy("chat_id").agg(F.sum("media").alias("media"))
-    parts.append(_rows(media_chat, "chat", "media", None, n="media"))
-    parts.append(_rows(per_sender, "sender", "media", None, n="media"))
-
-    for stat, item, source in (
-        ("dates", "date_raw", m),
-        ("times", "time_raw", m),
-        ("texts", "text", m.where(~is_media)),
-    ):
-        counts = source.groupBy("chat_id", "sender", item).agg(F.count(one).alias("n"))
-        parts.extend(_both_scopes(counts, item, stat))
-
-    tokens = tokenize(m).groupBy("chat_id", "sender", "token").agg(F.count(one).alias("n"))
-    parts.extend(_both_scopes(tokens, "token", "words"))
-    parts.extend(_both_scopes(tokens.where(utf16_length(F.col("token")) >= 5), "token", "long_words"))
-    flagged = tokens.join(flagged_words, tokens["token"] == flagged_words["word"], "left_semi")
-    parts.extend(_both_scopes(flagged, "token", "flagged_words"))
-    smileys = (
-        tokens.where(smiley_token(F.col("token"), SMILEYS))
-        .groupBy("chat_id", "sender", F.substring("token", -1, 1).alias("smiley"))
-        .agg(F.sum("n").cast("long").alias("n"))
+    per_sender = _items(messages).groupBy("chat_id", "sender", "stat", "item").agg(F.sum("v").alias("n"))
+    words = per_sender.where(F.col("stat") == "words")
+    flagged = words.join(flagged_words, words["item"] == flagged_words["word"], "left_semi").withColumn(
+        "stat", F.lit("flagged_words")
     )
-    parts.extend(_both_scopes(smileys, "smiley", "smileys"))
+    per_sender = per_sender.unionByName(flagged)
+    per_chat = per_sender.groupBy("chat_id", "stat", "item").agg(F.sum("n").alias("n"))
 
+    parts = [
+        _rows(_ranked(per_chat, ["chat_id"], "chat"), "chat", True),
+        _rows(_ranked(per_sender, ["chat_id", "sender"], "sender"), "sender", True),
+    ]
     for stat, fn in (("streak", longest_streak), ("silence", longest_silence)):
-        parts.append(_rows(fn(m, False, label), "chat", stat, None, n="days"))
-        parts.append(_rows(fn(m, True, label), "sender", stat, None, n="days"))
-
+        for by_sender, scope in ((False, "chat"), (True, "sender")):
+            span = fn(messages, by_sender, label).withColumn("stat", F.lit(stat))
+            parts.append(_rows(span, scope, False, n="days"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
