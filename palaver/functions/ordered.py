@@ -87,3 +87,54 @@ def previous_values(
             F.when(F.col("__first"), F.col("__carry")[c]).otherwise(F.col(prefix + c)),
         )
     return d.drop(_BLK, "__first", "__carry")
+
+
+def gap_sessions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    ts: str,
+    gap_seconds: int,
+    block: Column,
+    out: str = "session_no",
+) -> DataFrame:
+    """Add ``out``: session number per group, a new session starting at the
+    first row and wherever ``ts`` is more than ``gap_seconds`` after the
+    previous row's ``ts`` (in ``order``; a step backwards never starts one).
+
+    One window pass per (group, block) finds the starts inside each block; a
+    per-block table decides whether each block's first row starts a session
+    (from the previous block's last ``ts``) and offsets the block's numbers.
+    """
+    keys, order = list(keys), list(order)
+    d = df.withColumn(_BLK, block)
+    w = Window.partitionBy(*keys, _BLK).orderBy(*order)
+    prev = F.lag(ts).over(w)
+    d = d.withColumn("__prev", prev).withColumn("__first", F.row_number().over(w) == 1)
+    inner = (~F.col("__first")) & (F.timestamp_diff("SECOND", F.col("__prev"), F.col(ts)) > F.lit(gap_seconds))
+    d = d.withColumn("__start", inner.cast("long")).withColumn(
+        "__inner", F.sum("__start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    pos = F.struct(*order)
+    blocks = d.groupBy(*keys, _BLK).agg(
+        F.min_by(ts, pos).alias("__first_ts"),
+        F.max_by(ts, pos).alias("__last_ts"),
+        F.sum("__start").alias("__inner_total"),
+    )
+    wb = Window.partitionBy(*keys).orderBy(_BLK)
+    prev_last = F.lag("__last_ts").over(wb)
+    first_starts = (prev_last.isNull() | (F.timestamp_diff("SECOND", prev_last, F.col("__first_ts")) > F.lit(gap_seconds))).cast("long")
+    blocks = blocks.withColumn("__first_start", first_starts).withColumn(
+        "__total", F.col("__inner_total") + F.col("__first_start")
+    )
+    blocks = blocks.select(
+        *keys,
+        _BLK,
+        "__first_start",
+        F.coalesce(F.sum("__total").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
+    )
+    return (
+        d.join(blocks, [*keys, _BLK], "inner")
+        .withColumn(out, F.col("__off") + F.col("__first_start") + F.col("__inner"))
+        .drop(_BLK, "__prev", "__first", "__start", "__inner", "__first_start", "__off")
+    )

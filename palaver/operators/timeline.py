@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.config import NOTIFICATION_LABEL, SEQUENCE_BLOCK
-from palaver.functions.ordered import block_of, previous_values, running_sum
+from palaver.functions.ordered import block_of, gap_sessions, previous_values
 from palaver.functions.stats import exact_median
 from palaver.operators.ingest import on_messages
 
@@ -80,11 +80,7 @@ def conversation_sessions(
     m = messages.select("chat_id", "msg_no", "sender", "time_raw", "msg_date")
     timed = _timed(m).where(F.col("msg_ts").isNotNull()).select("chat_id", "msg_no", "sender", "msg_ts")
     blk = block_of("msg_no", block_size)
-    p = previous_values(timed, ["chat_id"], ["msg_no"], ["msg_ts"], blk)
-    starts = F.col("prev_msg_ts").isNull() | (
-        F.timestamp_diff("SECOND", F.col("prev_msg_ts"), F.col("msg_ts")) > F.lit(gap_minutes * 60)
-    )
-    s = running_sum(p, ["chat_id"], ["msg_no"], starts.cast("int"), "session_no", blk)
+    s = gap_sessions(timed, ["chat_id"], ["msg_no"], "msg_ts", gap_minutes * 60, blk)
     return s.groupBy("chat_id", "session_no").agg(
         F.min("msg_no").alias("first_msg_no"),
         F.max("msg_no").alias("last_msg_no"),

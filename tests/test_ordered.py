@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from palaver.functions.ordered import block_of, previous_values, running_sum
+from palaver.functions.ordered import block_of, gap_sessions, previous_values, running_sum
 from palaver.functions.stats import exact_median
 
 
@@ -42,3 +42,22 @@ def test_exact_median(spark):
     for k in range(4):
         xs = [x for kk, x in rows if kk == k]
         assert got[k] == float(np.median(xs))
+
+
+def test_gap_sessions_match_two_pass(spark):
+    rnd = random.Random(11)
+    rows = []
+    for g in ("a", "b"):
+        t = 0
+        for i in range(300):
+            t += rnd.choice([10, 30, 200, 4000, -50])
+            rows.append((g, i, t))
+    df = spark.createDataFrame(rows, "g string, o long, t long").withColumn("ts", F.timestamp_seconds("t"))
+    w = Window.partitionBy("g").orderBy("o")
+    start = F.lag("ts").over(w).isNull() | (F.timestamp_diff("SECOND", F.lag("ts").over(w), F.col("ts")) > 100)
+    want = df.withColumn("s", start.cast("int")).withColumn(
+        "session_no", F.sum("s").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    ).select("g", "o", "session_no")
+    for size in (1, 7, 64, 10_000):
+        got = gap_sessions(df, ["g"], ["o"], "ts", 100, block_of("o", size)).select("g", "o", "session_no")
+        assert sorted(got.collect()) == sorted(want.collect())
