@@ -27,27 +27,22 @@ def active_dates(messages: DataFrame, by_sender: bool = False, label: str = NOTI
     return m.select(*keys, "msg_date").distinct()
 
 
-def day_gaps(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
-    """Days between successive active dates. Columns: keys, msg_date, prev_date, gap_days."""
-    keys = scope_keys(by_sender)
+def gaps_of(dates: DataFrame, keys: list[str]) -> DataFrame:
+    """Day gaps over distinct (keys, msg_date) rows."""
     w = Window.partitionBy(*keys).orderBy("msg_date")
-    d = active_dates(messages, by_sender, label).withColumn("prev_date", F.lag("msg_date").over(w))
+    d = dates.withColumn("prev_date", F.lag("msg_date").over(w))
     return d.where(F.col("prev_date").isNotNull()).withColumn(
         "gap_days", F.datediff("msg_date", "prev_date").cast("long")
     )
 
 
-def longest_streak(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
-    """Longest run of consecutive active days, earliest run on ties.
+def streak_of(dates: DataFrame, keys: list[str]) -> DataFrame:
+    """Longest run of consecutive days over distinct (keys, msg_date) rows.
 
     Gaps and islands: within a run, date minus its position is constant.
-    Columns: keys, days, from_date, to_date.
     """
-    keys = scope_keys(by_sender)
     w = Window.partitionBy(*keys).orderBy("msg_date")
-    d = active_dates(messages, by_sender, label).withColumn(
-        "island", F.date_sub("msg_date", F.row_number().over(w).cast("int"))
-    )
+    d = dates.withColumn("island", F.date_sub("msg_date", F.row_number().over(w).cast("int")))
     runs = d.groupBy(*keys, "island").agg(
         F.count(F.lit(1)).alias("days"),
         F.min("msg_date").alias("from_date"),
@@ -61,27 +56,62 @@ def longest_streak(messages: DataFrame, by_sender: bool = False, label: str = NO
     )
 
 
-def longest_silence(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
-    """Largest gap between two active days, earliest on ties.
-
-    ``days`` is the date difference; with no gap above one day it is 1 and
-    both dates are null. Columns: keys, days, from_date, to_date.
-    """
-    keys = scope_keys(by_sender)
-    scopes = active_dates(messages, by_sender, label).select(*keys).distinct()
+def silence_of(dates: DataFrame, keys: list[str]) -> DataFrame:
+    """Largest gap between active days over distinct (keys, msg_date) rows;
+    (1, null, null) when no gap exceeds one day."""
+    scopes = dates.select(*keys).distinct()
     best = Window.partitionBy(*keys).orderBy(F.desc("gap_days"), F.asc("prev_date"))
     gaps = (
-        day_gaps(messages, by_sender, label)
+        gaps_of(dates, keys)
         .where(F.col("gap_days") > 1)
         .withColumn("r", F.row_number().over(best))
         .where("r = 1")
-        .select(*keys, F.col("gap_days").alias("days"), F.col("prev_date").alias("from_date"), F.col("msg_date").alias("to_date"))
+        .select(
+            *keys,
+            F.col("gap_days").alias("days"),
+            F.col("prev_date").alias("from_date"),
+            F.col("msg_date").alias("to_date"),
+        )
     )
     return scopes.join(gaps, keys, "left").select(
         *keys, F.coalesce(F.col("days"), F.lit(1).cast("long")).alias("days"), "from_date", "to_date"
     )
 
 
+def day_gaps(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
+    """Days between successive active dates. Columns: keys, msg_date, prev_date, gap_days."""
+    return gaps_of(active_dates(messages, by_sender, label), scope_keys(by_sender))
+
+
+def longest_streak(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
+    """Longest run of consecutive active days, earliest run on ties.
+
+    Columns: keys, days, from_date, to_date.
+    """
+    return streak_of(active_dates(messages, by_sender, label), scope_keys(by_sender))
+
+
+def longest_silence(messages: DataFrame, by_sender: bool = False, label: str = NOTIFICATION_LABEL) -> DataFrame:
+    """Largest gap between two active days, earliest on ties.
+
+    ``days`` is the date difference; with no gap above one day it is 1 and
+    both dates are null. Columns: keys, days, from_date, to_date.
+    """
+    return silence_of(active_dates(messages, by_sender, label), scope_keys(by_sender))
+
+
+def scope_dates(messages: DataFrame, label: str = NOTIFICATION_LABEL) -> tuple[DataFrame, DataFrame]:
+    """Distinct active dates per chat and per sender from one pass.
+
+    The (chat, sender, date) set is taken once; the chat scope keeps every
+    sender's dates, the sender scope leaves out the notification label.
+    """
+    per_sender = messages.where(F.col("msg_date").isNotNull()).select("chat_id", "sender", "msg_date").distinct()
+    chat = per_sender.select("chat_id", "msg_date").distinct()
+    sender = per_sender.where(F.col("sender") != F.lit(label))
+    return chat, sender
+
+
 # DuckDB reference SQL over the views export_lines and export_files.
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from palaver.config import LIMITS, LONG_WORD_MIN_UNITS, MEDIA_PLACEHOLDER, NOTIFICATION_LABEL, SMILEYS, STOP_TOKENS
 from palaver.functions.text import smiley_token, utf16_length
-from palaver.operators.spans import longest_silence, longest_streak
+from palaver.operators.spans import scope_dates, silence_of, streak_of
 from palaver.operators.feed import FEED_TO_MESSAGES_SQL
 from palaver.operators.ingest import messages_sql, top_sql
 from palaver.operators.tokens import SMILEY_MATCH_SQL, TOKENS_SQL, UTF16_LEN_SQL
@@ -142,9 +142,10 @@ def chat_stats(messages: DataFrame, flagged_words: DataFrame, label: str = NOTIF
         _rows(_ranked(per_chat, ["chat_id"], "chat"), "chat", True),
         _rows(_ranked(per_sender, ["chat_id", "sender"], "sender"), "sender", True),
     ]
-    for stat, fn in (("streak", longest_streak), ("silence", longest_silence)):
-        for by_sender, scope in ((False, "chat"), (True, "sender")):
-            span = fn(messages, by_sender, label).withColumn("stat", F.lit(stat))
+    chat_dates, sender_dates = scope_dates(messages, label)
+    for stat, fn in (("streak", streak_of), ("silence", silence_of)):
+        for dates, keys, scope in ((chat_dates, ["chat_id"], "chat"), (sender_dates, ["chat_id", "sender"], "sender")):
+            span = fn(dates, keys).withColumn("stat", F.lit(stat))
             parts.append(_rows(span, scope, False, n="days"))
     out = parts[0]
     for p in parts[1:]:
