@@ -14,7 +14,7 @@ MEDIA_PLACEHOLDER = "<Media omitted>"
 # spaces and the two halves of the media placeholder.
 STOP_TOKENS = ("", "<Media", "omitted>")
 
-# The 18 smileys whose use is counted, as the reference lists them.
+# The 18 smileys whose use is counted.
 SMILEYS = "😊😌😞😀😝😜😘😍😋😂😁😉😐😭😳😬😄😇"
 
 # Date order of an export when its catalog entry does not say.

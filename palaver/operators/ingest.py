@@ -2,8 +2,8 @@
 
 An export is a sequence of lines. A line that opens with a date and a comma
 starts a message (a *header*); every other line continues the message before
-it. The reference parses a single export on the driver; here every chat of a
-corpus is parsed in one distributed plan that never collects message data.
+it. Every chat of a corpus is parsed in one distributed plan that never
+collects message data.
 """
 
 from __future__ import annotations
