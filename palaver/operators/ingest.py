@@ -8,7 +8,7 @@ collects message data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.config import (
@@ -117,6 +117,56 @@ def number_messages(classified: DataFrame, block_size: int = SEQUENCE_BLOCK) ->
     )
 
 
+def _message_parts(classified: DataFrame, block_size: int) -> DataFrame:
+    """Lines grouped into message parts without a second shuffle of lines.
+
+    Lines are numbered inside (chat, block) windows and offset by a small
+    per-block table, which also tells whether the next block opens with a
+    continuation line. Grouping by (chat, block, msg_no) keeps the window's
+    partitioning, so a message wholly inside a block is assembled where its
+    lines already are. Only a message that runs into the next block, and the
+    headless fragments it leaves there, are regrouped by (chat, msg_no).
+    Columns: chat_id, msg_no, header, cont (array of (line_no, line)).
+    """
+    blk = "__blk"
+    d = classified.withColumn(blk, block_of("line_no", block_size)).withColumn(
+        "__h", F.col("is_header").cast("long")
+    )
+    w = Window.partitionBy("chat_id", blk).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__local", F.sum("__h").over(w))
+    blocks = d.groupBy("chat_id", blk).agg(
+        F.sum("__h").alias("__tot"), F.min_by("is_header", "line_no").alias("__first_header")
+    )
+    wb = Window.partitionBy("chat_id").orderBy(blk)
+    blocks = blocks.select(
+        "chat_id",
+        blk,
+        F.coalesce(F.sum("__tot").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"),
+        "__tot",
+        F.coalesce(~F.lead("__first_header").over(wb), F.lit(False)).alias("__runs_on"),
+    )
+    numbered = (
+        d.join(blocks, ["chat_id", blk], "inner")
+        .withColumn("msg_no", F.col("__local") + F.col("__off"))
+        .where(F.col("msg_no") > 0)
+    )
+    parts = numbered.groupBy("chat_id", blk, "msg_no").agg(
+        F.max(F.when(F.col("is_header"), F.col("line"))).alias("header"),
+        F.collect_list(F.when(~F.col("is_header"), F.struct("line_no", "line"))).alias("cont"),
+        F.max(F.col("__off") + F.col("__tot")).alias("__last"),
+        F.max("__runs_on").alias("__runs_on"),
+    )
+    crosses = F.col("header").isNull() | ((F.col("msg_no") == F.col("__last")) & F.col("__runs_on"))
+    whole = parts.where(~crosses).select("chat_id", "msg_no", "header", "cont")
+    joined = (
+        parts.where(crosses)
+        .groupBy("chat_id", "msg_no")
+        .agg(F.max("header").alias("header"), F.flatten(F.collect_list("cont")).alias("cont"))
+        .where(F.col("header").isNotNull())
+    )
+    return whole.unionByName(joined)
+
+
 def assemble_messages(
     lines: DataFrame,
     files: DataFrame | None = None,
@@ -131,13 +181,7 @@ def assemble_messages(
     first header are dropped. ``msg_date`` reads ``date_raw`` in the chat's
     catalog date order (``files.date_format``; month first when unknown).
     """
-    numbered = number_messages(classify_lines(lines), block_size).where("msg_no > 0")
-    grouped = numbered.groupBy("chat_id", "msg_no").agg(
-        F.max(F.when(F.col("is_header"), F.col("line"))).alias("header"),
-        F.array_sort(
-            F.collect_list(F.when(~F.col("is_header"), F.struct("line_no", "line")))
-        ).alias("cont"),
-    )
+    grouped = _message_parts(classify_lines(lines), block_size).withColumn("cont", F.array_sort("cont"))
     f = header_fields(F.col("header"), notification_label)
     text = F.when(F.size("cont") == 0, f["body"]).otherwise(
         F.concat(f["body"], F.lit("\n"), F.array_join(F.col("cont.line"), "\n"))

@@ -102,3 +102,20 @@ def test_small_blocks_give_the_same_messages(spark):
     small = ingest.assemble_messages(lines, block_size=5)
     assert sorted(big.collect()) == sorted(small.collect())
     assert big.agg(F.max("msg_no")).first()[0] == big.count()
+
+
+def test_message_spanning_many_blocks(spark):
+    chat = ["preamble", "pre 2", "1/1/16, 9:00 AM - A: start"] + [f"line {i}" for i in range(12)] + [
+        "1/1/16, 9:01 AM - B: next",
+        "1/1/16, 9:02 AM - A: last",
+        "tail",
+    ]
+    lines = lines_df(spark, {"c": chat, "d": ["1/1/16, 9:00 AM - C: only"]})
+    want = sorted(ingest.assemble_messages(lines).collect())
+    for size in (1, 2, 3, 4):
+        got = sorted(ingest.assemble_messages(lines, block_size=size).collect())
+        assert got == want
+    texts = {(r.chat_id, r.msg_no): r.text for r in want}
+    assert texts[("c", 1)] == "start\n" + "\n".join(f"line {i}" for i in range(12))
+    assert texts[("c", 3)] == "last\ntail"
+    assert len(want) == 4
