@@ -2,7 +2,9 @@
 
 Each function takes a session and the folder and returns the job's result as
 a lazy DataFrame; jobs that store output write it under the cluster's shared
-folder (``spark.checkpoint.dir``). The tables are ``export_lines``,
+folder (``spark.checkpoint.dir``). Jobs that read the messages more than once
+(self-joins of per-block tables, several scopes) first store them as a table,
+so the ingest runs once and each read is a pruned Parquet scan. The tables are ``export_lines``,
 ``export_files``, ``word_lists``, ``feed_events`` and ``feed_labels``.
 """
 
@@ -31,6 +33,12 @@ def messages_of(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.assemble_messages(lines_of(spark, folder), files_of(spark, folder))
 
 
+def stored_messages(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Ingest the folder's exports into ``job``'s own messages table and read it back."""
+    path = job_dir(spark, f"{job}/messages", folder)
+    return pipeline.ingest_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
+
+
 def lexicon_of(spark: SparkSession, folder: str) -> DataFrame:
     return load_lexicon(read_table(spark, folder, "word_lists"))
 
@@ -167,7 +175,8 @@ def longest_streak_by_sender(spark, folder):
 
 
 def longest_silence(spark, folder, by_sender=False):
-    return spans.longest_silence(messages_of(spark, folder), by_sender)
+    job = "longest_silence_by_sender" if by_sender else "longest_silence"
+    return spans.longest_silence(stored_messages(spark, folder, job), by_sender)
 
 
 def longest_silence_by_sender(spark, folder):
@@ -214,7 +223,7 @@ def corpus_top_words(spark, folder, k: int = 100):
 
 
 def flagged_messages(spark, folder):
-    return tokens.flagged_messages(messages_of(spark, folder), flagged_words_of(spark, folder))
+    return tokens.flagged_messages(stored_messages(spark, folder, "flagged_messages"), flagged_words_of(spark, folder))
 
 
 # Timeline
@@ -229,19 +238,20 @@ def hourly_activity(spark, folder):
 
 
 def conversation_sessions(spark, folder, gap_minutes: int = 60):
-    return timeline.conversation_sessions(messages_of(spark, folder), gap_minutes)
+    return timeline.conversation_sessions(stored_messages(spark, folder, "conversation_sessions"), gap_minutes)
 
 
 def session_starters(spark, folder, gap_minutes: int = 60):
-    return timeline.session_starters(timeline.conversation_sessions(messages_of(spark, folder), gap_minutes))
+    messages = stored_messages(spark, folder, "session_starters")
+    return timeline.session_starters(timeline.conversation_sessions(messages, gap_minutes))
 
 
 def reply_transitions(spark, folder):
-    return timeline.reply_transitions(messages_of(spark, folder))
+    return timeline.reply_transitions(stored_messages(spark, folder, "reply_transitions"))
 
 
 def reply_gaps(spark, folder):
-    return timeline.reply_gaps(messages_of(spark, folder))
+    return timeline.reply_gaps(stored_messages(spark, folder, "reply_gaps"))
 
 
 # The second app's feed
@@ -282,12 +292,6 @@ def feed_late_arrivals(spark, folder):
 # Composition
 
 
-def stored_messages(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Ingest the folder's exports into ``job``'s own messages table and read it back."""
-    path = job_dir(spark, f"{job}/messages", folder)
-    return pipeline.ingest_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
-
-
 def chat_stats(spark, folder):
     messages = stored_messages(spark, folder, "chat_stats")
     return chat_stats_plan.chat_stats(messages, flagged_words_of(spark, folder))
@@ -346,11 +350,12 @@ def merge_reexports(spark, folder):
 
 
 def lexicon_sentiment_daily(spark, folder):
-    return sentiment.lexicon_sentiment_daily(messages_of(spark, folder), lexicon_of(spark, folder))
+    messages = stored_messages(spark, folder, "lexicon_sentiment_daily")
+    return sentiment.lexicon_sentiment_daily(messages, lexicon_of(spark, folder))
 
 
 def sender_sentiment(spark, folder):
-    return sentiment.sender_sentiment(messages_of(spark, folder), lexicon_of(spark, folder))
+    return sentiment.sender_sentiment(stored_messages(spark, folder, "sender_sentiment"), lexicon_of(spark, folder))
 
 
 # Sketches
