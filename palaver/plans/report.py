@@ -8,10 +8,11 @@ chats and one-to-one chats differ only in the wording of the two span lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from palaver.config import NOTIFICATION_LABEL
+from palaver.functions.ordered import running_sum
 from palaver.plans.stats import SECTIONS
 
 # Section headings, in report order.
@@ -62,6 +63,9 @@ def render_report(
 ) -> DataFrame:
     """Report lines per chat. Columns: chat_id, line_no, line.
 
+    Lines are numbered one block (the whole chat, or one sender) per window,
+    so a chat with very many senders is not numbered in a single task.
+
     ``stats`` is a chat_stats table, ``senders`` the list_senders table (it
     orders the sender blocks) and ``files`` the catalog whose ``is_group``
     picks the wording (false when null or absent).
@@ -126,5 +130,7 @@ def render_report(
     item_lines = rows.select("chat_id", "block_no", sec.alias("section_no"), F.col("rank").alias("sub"), line.alias("line"))
 
     lines = titles.unionByName(head_lines).unionByName(item_lines)
-    w = Window.partitionBy("chat_id").orderBy("block_no", "section_no", "sub")
-    return lines.select("chat_id", F.row_number().over(w).cast("long").alias("line_no"), "line")
+    numbered = running_sum(
+        lines, ["chat_id"], ["block_no", "section_no", "sub"], F.lit(1), "line_no", F.col("block_no").cast("long")
+    )
+    return numbered.select("chat_id", "line_no", "line")
