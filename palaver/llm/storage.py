@@ -1,0 +1,25 @@
+"""Intermediate tables that jobs write once and read several times."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from palaver.sources.tables import shared_dir
+
+
+def run_path(spark, name: str) -> str:
+    """A folder of its own for one run, under the folder shared by the cluster."""
+    return f"{shared_dir(spark)}/palaver/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return the written table.
+
+    Later steps read the files instead of computing the plan again, also after
+    the loss of an executor.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
