@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.storage import run_path
+from palaver.llm.storage import run_path, stored
 from palaver.sources.tables import read_table
 
 PAGE_URN = "urn:palaver:page:"
@@ -54,11 +54,12 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
 
     Of pages with equal payloads of at least ``min_bytes`` bytes, the largest
     page_id is the original; smaller payloads are all originals. Only page_id and
-    digest are grouped, and each task first reduces its copies to one row.
+    digest are grouped, and each task first reduces its copies to one row. The
+    result is stored, so that the join can split the pages of a frequent payload.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"), payload_digest(payload).alias("digest"))
-    originals = rows.groupBy("digest").agg(F.max("page_id").alias("original"))
+    originals = stored(rows.groupBy("digest").agg(F.max("page_id").alias("original")), "original-pages")
     large = F.octet_length("payload") >= min_bytes
     return rows.join(originals, "digest").withColumn("original", F.when(large, F.col("original")).otherwise(F.col("page_id")))
 
