@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from palaver.llm import exact_dedup, mixing, packing, simhash, toxicity
-from palaver.llm.storage import stored
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,8 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.storage import stored
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 

@@ -19,8 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from palaver.llm.storage import stored
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 

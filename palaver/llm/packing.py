@@ -19,14 +19,14 @@ from itertools import combinations_with_replacement
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from palaver.functions.ordered import running_sum
 from palaver.llm.batches import text_chunks
-from palaver.llm.storage import stored
 from palaver.llm.tokens import word_tokenizer
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, stored
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -34,8 +34,8 @@ END_OF_TEXT = 0
 # Patterns are fitted on lengths rounded up to a multiple of 1/FIT_STEPS of a sequence.
 FIT_STEPS = 256
 
-# Pieces that are numbered together in one task.
-NUMBERED_TOGETHER = 1 << 20
+# Counts of this many (task, length) pairs, about 100 MB, are sent to every executor.
+BROADCAST_COUNTS = 1 << 21
 
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -166,28 +166,32 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenize documents and cut those longer than a sequence.
 
-    Columns: doc_id, piece (from 0), start, length, ids_crc32 and, if asked for,
-    ids. A document ends with END_OF_TEXT; a null text is empty. Only the first
+    Columns: doc_id, piece (from 0), start, length, ids_crc32, ids if asked for,
+    part (the task) and nth (the number of earlier pieces of that length in the
+    task). A document ends with END_OF_TEXT; a null text is empty. Only the first
     piece of a cut document may be shorter than a sequence.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(tokenizer).encode
-        for rows, data, offsets in text_chunks(batches):
+        encode, part = word_tokenizer(tokenizer).encode, TaskContext.get().partitionId()
+        seen = [0] * (capacity + 1)
+        for rows, data, offsets in text_chunks(batches, limit=1 << 20):
             ids, starts = encode(data, offsets)
             out: list[tuple] = []
             for doc_id, a, b in zip(rows.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 whole = np.append(ids[a:b], np.uint32(END_OF_TEXT)).astype("<u4")
                 ends = range(len(whole) % capacity or capacity, len(whole) + 1, capacity)
                 for piece, end in enumerate(ends):
-                    part = whole[max(0, end - capacity) if piece else 0 : end]
-                    out.append((doc_id, piece, end - len(part), len(part), zlib.crc32(part.tobytes()), *([part.view(np.int32)] if with_ids else [])))
-            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+                    own = whole[max(0, end - capacity) : end]
+                    ids_too = [own.view(np.int32)] if with_ids else []
+                    out.append((doc_id, piece, end - len(own), len(own), zlib.crc32(own.tobytes()), part, seen[len(own)], *ids_too))
+                    seen[len(own)] += 1
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", "ids"]
+            kinds = [pa.int64(), pa.int32(), *[pa.int64()] * 3, pa.int32(), pa.int64(), pa.list_(pa.int32())]
             columns = [pa.array(c, k) for c, k in zip(zip(*out, strict=True), kinds, strict=False)]
             yield pa.record_batch(columns, names[: len(columns)])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long" + ", ids array<int>" * with_ids
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, schema)
 
 
@@ -195,30 +199,25 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_
     """Pack all documents into as few sequences as it can.
 
     Adds to the columns of token_pieces sequence_id and offset, the piece's place
-    in its sequence. Sequences have no gaps before their last piece. Repeated
+    in its sequence. Tasks number their own pieces, so no token is shuffled. Sequences have no gaps before their last piece. Repeated
     rows are packed as often as they occur. An empty table gives no rows.
     """
     pieces = stored(token_pieces(docs, tokenizer, capacity, with_ids), "token-pieces")
-    counts = pieces.groupBy("length").count().collect()
-    plan = plan_sequences({r["length"]: r["count"] for r in counts}, capacity)
-    slots = np.array(sorted(plan.slots), np.int64).reshape(-1, 4)
-    blocks = -(-sum(r["count"] for r in counts) // NUMBERED_TOGETHER)
+    counts = stored(pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
+    histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    slots = np.array(sorted(plan_sequences(histogram, capacity).slots), np.int64).reshape(-1, 4)
     starts = slots[:, 0] * (1 << 48) + slots[:, 1]
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(starts, length.to_numpy() * (1 << 48) + rank.to_numpy() - 1, "right") - 1
-        return pd.DataFrame({"sequence_id": slots[at, 2] + rank.to_numpy() - 1 - slots[at, 1], "offset": slots[at, 3]})
-
-    numbered = running_sum(
-        pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, blocks)))),
-        ["length"],
-        ["part", "doc_id", "piece"],
-        F.lit(1),
-        "rank",
-        F.col("part"),
-    )
-    return numbered.withColumn("place", place("length", "rank")).select(*pieces.columns, "place.sequence_id", "place.offset")
+        at = np.searchsorted(starts, length.to_numpy() * (1 << 48) + rank.to_numpy(), "right") - 1
+        return pd.DataFrame({"sequence_id": slots[at, 2] + rank.to_numpy() - slots[at, 1], "offset": slots[at, 3]})
+
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    before = F.broadcast(before) if counts.count() <= BROADCAST_COUNTS else before
+    placed = pieces.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
+    return placed.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

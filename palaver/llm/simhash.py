@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.llm.components import connected_components
-from palaver.llm.storage import stored
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, stored
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.llm.storage import run_path, stored
-from palaver.sources.tables import read_table
+from palaver.sources.tables import read_table, run_path, stored
 
 PAGE_URN = "urn:palaver:page:"
 
