@@ -161,7 +161,7 @@ def close_fingerprints(codes: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
         links = found if links is None else links.unionByName(found)
         if done:
             return links
-        large = keyed.join(keys, "key")
+        large = stored(keyed.join(keys, "key"), "fingerprints-to-divide")
 
 
 def _links_in_groups(keyed: DataFrame, max_distance: int) -> DataFrame:

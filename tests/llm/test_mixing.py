@@ -47,7 +47,7 @@ def test_every_source_meets_its_target(corpus, monkeypatch, block_documents):
     assert mixed.count() == 4000 and mixed.agg(F.max("uses")).first()[0] == 2
     total = sum(r["size"] for r in sums.values())
     for source, r in sums.items():
-        assert r["size"] == r.source_size and abs(r.taken - r.target) <= 2
+        assert r["size"] == r.source_size and abs(r.taken - r.target) <= 20  # half the longest document
         assert r.target <= 2 * r.source_size
     free = [s for s, r in sums.items() if r.target < 2 * r.source_size]
     assert len({round(sums[s].target / weights[s], 6) for s in free}) == 1

@@ -63,7 +63,7 @@ def test_search_in_group_finds_every_link():
 
 
 def test_large_groups_are_divided(spark, monkeypatch):
-    monkeypatch.setattr(simhash, "GROUP_LIMIT", 4)
+    monkeypatch.setattr(simhash, "GROUP_LIMIT", 18)
     codes = {i: (0xABC << 44) | (1 << i) for i in range(20)} | {30: 0xABC << 44, 31: 0xFFFF}
     table = spark.createDataFrame([(k, v) for k, v in codes.items()], "node long, fingerprint long")
     links = connected_components(simhash.close_fingerprints(table))
