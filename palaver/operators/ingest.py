@@ -8,6 +8,8 @@ collects message data.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,7 +119,7 @@ def number_messages(classified: DataFrame, block_size: int = SEQUENCE_BLOCK) ->
     )
 
 
-def _message_parts(classified: DataFrame, block_size: int) -> DataFrame:
+def _message_parts(classified: DataFrame, block_size: int, catalog: DataFrame | None = None) -> DataFrame:
     """Lines grouped into message parts without a second shuffle of lines.
 
     Lines are numbered inside (chat, block) windows and offset by a small
@@ -126,7 +128,9 @@ def _message_parts(classified: DataFrame, block_size: int) -> DataFrame:
     partitioning, so a message wholly inside a block is assembled where its
     lines already are. Only a message that runs into the next block, and the
     headless fragments it leaves there, are regrouped by (chat, msg_no).
-    Columns: chat_id, msg_no, header, cont (array of (line_no, line)).
+    ``catalog`` (chat_id, file) joins the per-block table, so lines and messages
+    are never joined on the chat alone, which would gather a huge chat in one task.
+    Columns: chat_id, msg_no, header, cont (array of (line_no, line)), file.
     """
     blk = "__blk"
     d = classified.withColumn(blk, block_of("line_no", block_size)).withColumn(
@@ -145,6 +149,10 @@ def _message_parts(classified: DataFrame, block_size: int) -> DataFrame:
         "__tot",
         F.coalesce(~F.lead("__first_header").over(wb), F.lit(False)).alias("__runs_on"),
     )
+    if catalog is None:
+        blocks = blocks.withColumn("file", F.lit(None).cast("struct<day_first: boolean>"))
+    else:
+        blocks = blocks.join(catalog, "chat_id", "left")
     numbered = (
         d.join(blocks, ["chat_id", blk], "inner")
         .withColumn("msg_no", F.col("__local") + F.col("__off"))
@@ -155,13 +163,14 @@ def _message_parts(classified: DataFrame, block_size: int) -> DataFrame:
         F.collect_list(F.when(~F.col("is_header"), F.struct("line_no", "line"))).alias("cont"),
         F.max(F.col("__off") + F.col("__tot")).alias("__last"),
         F.max("__runs_on").alias("__runs_on"),
+        F.first("file").alias("file"),
     )
     crosses = F.col("header").isNull() | ((F.col("msg_no") == F.col("__last")) & F.col("__runs_on"))
-    whole = parts.where(~crosses).select("chat_id", "msg_no", "header", "cont")
+    whole = parts.where(~crosses).select("chat_id", "msg_no", "header", "cont", "file")
     joined = (
         parts.where(crosses)
         .groupBy("chat_id", "msg_no")
-        .agg(F.max("header").alias("header"), F.flatten(F.collect_list("cont")).alias("cont"))
+        .agg(F.max("header").alias("header"), F.flatten(F.collect_list("cont")).alias("cont"), F.first("file").alias("file"))
         .where(F.col("header").isNotNull())
     )
     return whole.unionByName(joined)
@@ -173,6 +182,7 @@ def assemble_messages(
     *,
     notification_label: str = NOTIFICATION_LABEL,
     block_size: int = SEQUENCE_BLOCK,
+    file_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Build ``messages`` from export lines.
 
@@ -180,8 +190,14 @@ def assemble_messages(
     of the header before them, each after a line feed. Lines before a chat's
     first header are dropped. ``msg_date`` reads ``date_raw`` in the chat's
     catalog date order (``files.date_format``; month first when unknown).
+    ``file_columns`` of the catalog are added to every message; they are null
+    for files without a catalog row.
     """
-    grouped = _message_parts(classify_lines(lines), block_size).withColumn("cont", F.array_sort("cont"))
+    catalog = None
+    if files is not None:
+        day_first = (F.col("date_format") == DAY_FIRST_DATE_FORMAT).alias("day_first")
+        catalog = files.select("chat_id", F.struct(day_first, *file_columns).alias("file"))
+    grouped = _message_parts(classify_lines(lines), block_size, catalog).withColumn("cont", F.array_sort("cont"))
     f = header_fields(F.col("header"), notification_label)
     text = F.when(F.size("cont") == 0, f["body"]).otherwise(
         F.concat(f["body"], F.lit("\n"), F.array_join(F.col("cont.line"), "\n"))
@@ -194,17 +210,11 @@ def assemble_messages(
         f["sender"].alias("sender"),
         text.alias("text"),
         f["kind"].alias("kind"),
+        "file",
     )
-    if files is not None:
-        order = files.select(
-            "chat_id", (F.col("date_format") == DAY_FIRST_DATE_FORMAT).alias("day_first")
-        )
-        msgs = msgs.join(order, "chat_id", "left")
-    else:
-        msgs = msgs.withColumn("day_first", F.lit(False))
-    day_first = F.coalesce(F.col("day_first"), F.lit(False))
+    day_first = F.coalesce(F.col("file.day_first"), F.lit(False))
     return msgs.withColumn("msg_date", parse_export_date(F.col("date_raw"), day_first)).select(
-        *MESSAGE_COLUMNS
+        *MESSAGE_COLUMNS, *[F.col(f"file.{c}").alias(c) for c in file_columns]
     )
 
 
