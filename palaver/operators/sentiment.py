@@ -8,24 +8,27 @@ from pyspark.sql import functions as F
 from palaver.config import NOTIFICATION_LABEL, STOP_TOKENS
 
 
-def _scored_tokens(messages: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
-    """Token occurrences that are listed words, one row per (occurrence, list)."""
-    words = lexicon.where(F.col("list_name").isin("positive", "negative")).select("list_name", "word").distinct()
-    toks = messages.select(*keys, F.explode(F.split(F.col("text"), " ", -1)).alias("token")).where(
-        ~F.col("token").isin(*STOP_TOKENS)
-    )
-    return toks.join(words, toks["token"] == words["word"], "inner")
-
+def _scores(messages: DataFrame, lexicon: DataFrame, keys: list[str]) -> DataFrame:
+    """Listed positive and negative tokens of each key, and their balance.
 
-def _score(df: DataFrame) -> DataFrame:
+    Tokens are counted per key before the word list is joined. Every text has at
+    least one piece, if only an empty one, so every key keeps its row.
+    """
+    counts = (
+        messages.select(*keys, F.explode(F.split(F.col("text"), " ", -1)).alias("token"))
+        .groupBy(*keys, "token")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    listed = (
+        lexicon.where(~F.col("word").isin(*STOP_TOKENS))
+        .groupBy("word")
+        .agg(F.bool_or(F.col("list_name") == "positive").alias("positive"), F.bool_or(F.col("list_name") == "negative").alias("negative"))
+    )
+    total = lambda kind: F.sum(F.when(F.col(kind), F.col("n")).otherwise(0)).cast("long")
+    scored = counts.join(listed, counts["token"] == listed["word"], "left").groupBy(*keys)
     pos, neg = F.col("pos"), F.col("neg")
-    return df.withColumn("score", F.when(pos + neg > 0, (pos - neg) / (pos + neg)))
-
-
-def _totals(hits: DataFrame, keys: list[str]) -> DataFrame:
-    return hits.groupBy(*keys).agg(
-        F.count_if(F.col("list_name") == "positive").cast("long").alias("pos"),
-        F.count_if(F.col("list_name") == "negative").cast("long").alias("neg"),
+    return scored.agg(total("positive").alias("pos"), total("negative").alias("neg")).withColumn(
+        "score", F.when(pos + neg > 0, (pos - neg) / (pos + neg))
     )
 
 
@@ -35,15 +38,7 @@ def lexicon_sentiment_daily(messages: DataFrame, lexicon: DataFrame) -> DataFram
     Every day with a dated message has a row. Columns: chat_id, msg_date,
     pos, neg, score.
     """
-    keys = ["chat_id", "msg_date"]
-    dated = messages.where(F.col("msg_date").isNotNull())
-    days = dated.select(*keys).distinct()
-    totals = _totals(_scored_tokens(dated, lexicon, keys), keys)
-    zero = F.lit(0).cast("long")
-    out = days.join(totals, keys, "left").select(
-        *keys, F.coalesce("pos", zero).alias("pos"), F.coalesce("neg", zero).alias("neg")
-    )
-    return _score(out)
+    return _scores(messages.where(F.col("msg_date").isNotNull()), lexicon, ["chat_id", "msg_date"])
 
 
 def sender_sentiment(messages: DataFrame, lexicon: DataFrame, label: str = NOTIFICATION_LABEL) -> DataFrame:
@@ -51,15 +46,7 @@ def sender_sentiment(messages: DataFrame, lexicon: DataFrame, label: str = NOTIF
 
     Columns: chat_id, sender, pos, neg, score.
     """
-    keys = ["chat_id", "sender"]
-    people = messages.where(F.col("sender") != F.lit(label))
-    scopes = people.select(*keys).distinct()
-    totals = _totals(_scored_tokens(people, lexicon, keys), keys)
-    zero = F.lit(0).cast("long")
-    out = scopes.join(totals, keys, "left").select(
-        *keys, F.coalesce("pos", zero).alias("pos"), F.coalesce("neg", zero).alias("neg")
-    )
-    return _score(out)
+    return _scores(messages.where(F.col("sender") != F.lit(label)), lexicon, ["chat_id", "sender"])
 
 
 # DuckDB reference SQL, appended to a messages CTE ``m`` and tokens CTE ``tk``.

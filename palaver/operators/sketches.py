@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from palaver.config import MEDIA_PLACEHOLDER
 from palaver.operators.tokens import tokenize
+from palaver.sources.tables import stored
 
 
-def approx_distinct_words(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_words(messages: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated number of distinct tokens per chat. Columns: chat_id, est_distinct."""
     return (
         tokenize(messages)
@@ -71,12 +72,14 @@ def _misra_gries(capacity: int):
 
 def approx_corpus_heavy_hitters(messages: DataFrame, phi: float = 0.001, eps: float = 0.0001) -> DataFrame:
     """Tokens making up at least ``phi`` of all token occurrences, found in
-    one pass with ceil(1/eps) counters per task. Columns: token, est_n.
+    one pass with ceil(1/eps) counters per task. The summaries are stored, as
+    both the total and the result are read from them. Columns: token, est_n.
     """
     capacity = math.ceil(1.0 / eps)
     toks = tokenize(messages).select("token")
     summaries = toks.mapInPandas(_misra_gries(capacity), "token string, n long")
     totals = summaries.groupBy("token").agg(F.sum("n").cast("long").alias("est_n"))
+    totals = stored(totals, "token-summaries")
     corpus = totals.where(F.col("token").isNull()).select(F.sum("est_n")).scalar()
     return totals.where(F.col("token").isNotNull() & (F.col("est_n") >= F.lit(phi - eps) * corpus)).select(
         "token", "est_n"

@@ -59,22 +59,17 @@ def streak_of(dates: DataFrame, keys: list[str]) -> DataFrame:
 def silence_of(dates: DataFrame, keys: list[str]) -> DataFrame:
     """Largest gap between active days over distinct (keys, msg_date) rows;
     (1, null, null) when no gap exceeds one day."""
-    scopes = dates.select(*keys).distinct()
-    best = Window.partitionBy(*keys).orderBy(F.desc("gap_days"), F.asc("prev_date"))
-    gaps = (
-        gaps_of(dates, keys)
-        .where(F.col("gap_days") > 1)
-        .withColumn("r", F.row_number().over(best))
-        .where("r = 1")
-        .select(
-            *keys,
-            F.col("gap_days").alias("days"),
-            F.col("prev_date").alias("from_date"),
-            F.col("msg_date").alias("to_date"),
-        )
-    )
-    return scopes.join(gaps, keys, "left").select(
-        *keys, F.coalesce(F.col("days"), F.lit(1).cast("long")).alias("days"), "from_date", "to_date"
+    w = Window.partitionBy(*keys).orderBy("msg_date")
+    d = dates.withColumn("prev_date", F.lag("msg_date").over(w))
+    d = d.withColumn("days", F.datediff("msg_date", "prev_date").cast("long"))
+    # the largest gap, and of equal ones the earliest
+    gap = F.struct("days", (-F.unix_date("prev_date")).alias("earlier"), "prev_date", "msg_date")
+    best = d.groupBy(*keys).agg(F.max(F.when(F.col("days") > 1, gap)).alias("gap"))
+    return best.select(
+        *keys,
+        F.coalesce(F.col("gap.days"), F.lit(1).cast("long")).alias("days"),
+        F.col("gap.prev_date").alias("from_date"),
+        F.col("gap.msg_date").alias("to_date"),
     )
 
 

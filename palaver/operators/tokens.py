@@ -110,11 +110,9 @@ def flagged_messages(messages: DataFrame, words: DataFrame) -> DataFrame:
 
     Columns: chat_id, msg_no, sender, msg_date, n_flagged.
     """
-    hits = flagged_tokens(tokenize(messages), words)
-    per_msg = hits.groupBy("chat_id", "msg_no").agg(F.count(F.lit(1)).alias("n_flagged"))
-    return messages.select("chat_id", "msg_no", "sender", "msg_date").join(
-        per_msg, ["chat_id", "msg_no"], "inner"
-    )
+    pieces = messages.select("chat_id", "msg_no", "sender", "msg_date", F.explode(F.split(F.col("text"), " ", -1)).alias("token"))
+    hits = flagged_tokens(pieces.where(~F.col("token").isin(*STOP_TOKENS)), words)
+    return hits.groupBy("chat_id", "msg_no", "sender", "msg_date").agg(F.count(F.lit(1)).alias("n_flagged"))
 
 
 # DuckDB SQL, appended to messages_sql(): tokens as the CTE ``tk``.

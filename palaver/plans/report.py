@@ -100,11 +100,11 @@ def render_report(
         "chat_id", "block_no", "section_no", F.lit(0).alias("sub"), heading.alias("line")
     )
 
-    keyed = stats.withColumn("sender_key", F.coalesce(F.col("sender"), F.lit("")))
-    bkeys = blocks.withColumn("sender_key", F.coalesce(F.col("sender"), F.lit(""))).select(
-        "chat_id", "sender_key", "block_no", "is_group"
-    )
-    rows = keyed.join(bkeys, ["chat_id", "sender_key"], "inner")
+    # the whole chat's block has number 0; a sender may have an empty name
+    of_sender = F.concat(F.lit("sender "), F.coalesce("sender", F.lit("")))
+    keyed = stats.withColumn("block_key", F.when(F.col("scope") == "chat", "chat").otherwise(of_sender))
+    bkeys = blocks.select("chat_id", F.when(F.col("block_no") == 0, "chat").otherwise(of_sender).alias("block_key"), "block_no", "is_group")
+    rows = keyed.join(bkeys, ["chat_id", "block_key"], "inner")
     sec = F.element_at(F.create_map(*[x for s in SECTIONS for x in (F.lit(s), F.lit(section_no[s]))]), F.col("stat"))
     chat_scope = F.col("scope") == "chat"
     dates = F.when(

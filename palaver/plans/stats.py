@@ -131,11 +131,10 @@ def chat_stats(messages: DataFrame, flagged_words: DataFrame, label: str = NOTIF
     Columns: chat_id, scope, sender, stat, rank, item, n, from_date, to_date.
     """
     per_sender = _items(messages).groupBy("chat_id", "sender", "stat", "item").agg(F.sum("v").alias("n"))
-    words = per_sender.where(F.col("stat") == "words")
-    flagged = words.join(flagged_words, words["item"] == flagged_words["word"], "left_semi").withColumn(
-        "stat", F.lit("flagged_words")
-    )
-    per_sender = per_sender.unionByName(flagged)
+    listed = flagged_words.select("word").distinct()
+    is_listed = (F.col("stat") == "words") & (F.col("item") == F.col("word"))
+    stats = F.when(F.col("word").isNotNull(), F.array(F.lit("words"), F.lit("flagged_words"))).otherwise(F.array("stat"))
+    per_sender = per_sender.join(listed, is_listed, "left").select("chat_id", "sender", F.explode(stats).alias("stat"), "item", "n")
     per_chat = per_sender.groupBy("chat_id", "stat", "item").agg(F.sum("n").alias("n"))
 
     parts = [

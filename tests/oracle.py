@@ -5,19 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pandas as pd
 
-TABLES = [
-    "export_lines",
-    "export_files",
-    "feed_events",
-    "feed_labels",
-    "word_lists",
-]
-
-
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
@@ -25,10 +17,8 @@ def data_dir(sf: str) -> str:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
