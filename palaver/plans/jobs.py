@@ -175,8 +175,7 @@ def longest_streak_by_sender(spark, folder):
 
 
 def longest_silence(spark, folder, by_sender=False):
-    job = "longest_silence_by_sender" if by_sender else "longest_silence"
-    return spans.longest_silence(stored_messages(spark, folder, job), by_sender)
+    return spans.longest_silence(messages_of(spark, folder), by_sender)
 
 
 def longest_silence_by_sender(spark, folder):
@@ -223,7 +222,7 @@ def corpus_top_words(spark, folder, k: int = 100):
 
 
 def flagged_messages(spark, folder):
-    return tokens.flagged_messages(stored_messages(spark, folder, "flagged_messages"), flagged_words_of(spark, folder))
+    return tokens.flagged_messages(messages_of(spark, folder), flagged_words_of(spark, folder))
 
 
 # Timeline
@@ -343,19 +342,18 @@ def latest_exports(spark, folder):
 
 
 def merge_reexports(spark, folder):
-    return catalog.merge_reexports(messages_of(spark, folder), files_of(spark, folder))
+    return catalog.current_histories(lines_of(spark, folder), files_of(spark, folder))
 
 
 # Sentiment from word lists
 
 
 def lexicon_sentiment_daily(spark, folder):
-    messages = stored_messages(spark, folder, "lexicon_sentiment_daily")
-    return sentiment.lexicon_sentiment_daily(messages, lexicon_of(spark, folder))
+    return sentiment.lexicon_sentiment_daily(messages_of(spark, folder), lexicon_of(spark, folder))
 
 
 def sender_sentiment(spark, folder):
-    return sentiment.sender_sentiment(stored_messages(spark, folder, "sender_sentiment"), lexicon_of(spark, folder))
+    return sentiment.sender_sentiment(messages_of(spark, folder), lexicon_of(spark, folder))
 
 
 # Sketches

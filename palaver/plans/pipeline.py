@@ -4,8 +4,7 @@ The messages table is written once and every statistic reads it back, so
 each reads only the columns it needs. It is laid out in ``chat_bucket``
 folders (a hash of chat_id) rather than one folder per chat: a corpus of a
 billion small exports would otherwise make a billion folders. Rows are
-clustered by (bucket, block of msg_no) before the write, so a huge chat is
-written by many tasks.
+clustered by bucket before the write, and large buckets are written by many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.config import NOTIFICATION_LABEL, SEQUENCE_BLOCK
-from palaver.functions.ordered import block_of
 from palaver.functions.text import drop_leading_bom, is_header_line, parse_export_date
 from palaver.operators import counts, ingest
 from palaver.operators.catalog import reduce_reexports, reexport_batch
@@ -28,13 +26,14 @@ MESSAGE_BUCKETS = 64
 
 
 def store_messages(
-    messages: DataFrame, path: str, buckets: int = MESSAGE_BUCKETS, block_size: int = SEQUENCE_BLOCK
+    messages: DataFrame, path: str, buckets: int = MESSAGE_BUCKETS
 ) -> None:
-    """Write ``messages`` to ``path``, replacing what is there."""
+    """Write ``messages`` to ``path``, replacing what is there. Large buckets are
+    split by size, so every task shares in the write."""
     bucket = F.pmod(F.xxhash64("chat_id"), F.lit(buckets)).cast("int")
     (
         messages.withColumn("chat_bucket", bucket)
-        .repartition("chat_bucket", block_of("msg_no", block_size))
+        .hint("rebalance", F.col("chat_bucket"))
         .sortWithinPartitions("chat_id", "msg_no")
         .write.mode("overwrite")
         .partitionBy("chat_bucket")

@@ -3,7 +3,7 @@
 The table is split into ``bucket`` folders by a hash of its key. A batch
 touches only the buckets of its keys: those buckets are read, combined with
 the batch, reduced to one winner per key and written back with dynamic
-partition overwrite. The merged rows are checkpointed first, so the write
+partition overwrite. The merged rows are stored first, so the write
 never reads the files it replaces. Every reduction is a per-key maximum, so
 merging batches in any order, or one batch twice, gives the same table.
 """
@@ -16,6 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from palaver.sources.tables import stored
+
 DEFAULT_BUCKETS = 64
 
 
@@ -26,7 +28,9 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -50,9 +54,9 @@ def merge_into(
         combined = old.join(touched, "bucket", "left_semi").unionByName(new)
     else:
         combined = new
-    merged = reduce(combined).checkpoint(eager=True)
+    merged = stored(reduce(combined), "merged-buckets")
     (
-        merged.repartition("bucket")
+        merged.hint("rebalance", F.col("bucket"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

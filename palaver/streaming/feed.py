@@ -45,25 +45,35 @@ def stream_sender_totals(
 ) -> None:
     """Running post, edit and delete totals per (room_id, sender).
 
-    Re-delivered (msg_id, version) pairs are dropped by the streaming
-    deduplication state, which lives in the checkpoint and survives
-    restarts. Each trigger rewrites the totals table with the complete
-    result, so a replayed batch leaves it unchanged.
+    Of the copies of a (msg_id, version) only the earliest received counts. Each
+    batch is merged into a stored table of counted events beside ``table``, so
+    nothing is held in memory between batches and a replayed batch changes
+    nothing. The totals are then written anew.
     """
-    events = _reader(spark, landing, schema, max_files_per_trigger).dropDuplicates(["msg_id", "version"])
-    totals = events.groupBy("room_id", "sender").agg(
-        F.count_if(F.col("op") == "post").cast("long").alias("n_posts"),
-        F.count_if(F.col("op") == "edit").cast("long").alias("n_edits"),
-        F.count_if(F.col("op") == "delete").cast("long").alias("n_deletes"),
-    )
+    counted = f"{table}-events"
+    columns = ["msg_id", "version", "op", "room_id", "sender", "received_at"]
     query = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, _id: df.write.mode("overwrite").parquet(table))
+        _reader(spark, landing, schema, max_files_per_trigger)
+        .select(*columns)
+        .writeStream.foreachBatch(lambda df, _id: merge_into(spark, counted, df, ["msg_id"], _earliest_copies))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    totals = read_table(spark, counted).groupBy("room_id", "sender").agg(
+        F.count_if(F.col("op") == "post").cast("long").alias("n_posts"),
+        F.count_if(F.col("op") == "edit").cast("long").alias("n_edits"),
+        F.count_if(F.col("op") == "delete").cast("long").alias("n_deletes"),
+    )
+    totals.write.mode("overwrite").parquet(table)
+
+
+def _earliest_copies(rows: DataFrame) -> DataFrame:
+    """The copy of each (msg_id, version) that was received first."""
+    others = [c for c in rows.columns if c not in ("msg_id", "version")]
+    first = F.min_by(F.struct(*others), F.struct("received_at", "room_id", "sender"))
+    return rows.groupBy("msg_id", "version").agg(first.alias("row")).select("msg_id", "version", "row.*")
 
 
 def stream_windowed_post_counts(
