@@ -11,6 +11,9 @@ CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 # A message starts with a date of one- or two-digit parts and a comma.
 HEADER_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2},"
 
+# The same in square brackets, together with the time.
+BRACKETED_HEADER_PATTERN = r"^\[[0-9]{1,2}/[0-9]{1,2}/[0-9]{1,2},[^\]]*\]"
+
 DATE_PARTS_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{1,2})$"
 
 
@@ -33,6 +36,10 @@ def is_header_line(col: Column) -> Column:
     return col.rlike(HEADER_PATTERN)
 
 
+def is_bracketed_header(col: Column) -> Column:
+    return col.rlike(BRACKETED_HEADER_PATTERN)
+
+
 def smiley_token(col: Column, smileys: str) -> Column:
     """True when a token consists only of the given smileys."""
     return col.rlike("^[" + smileys + r"]+\z")

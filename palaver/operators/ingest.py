@@ -22,10 +22,12 @@ from palaver.config import (
 from palaver.functions.ordered import block_of, running_sum
 from palaver.functions.text import (
     drop_leading_bom,
+    is_bracketed_header,
     is_header_line,
     parse_export_date,
     strip_controls,
 )
+from palaver.sources.tables import stored
 
 MESSAGE_COLUMNS = [
     "chat_id",
@@ -50,19 +52,23 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def header_fields(line: Column, notification_label: str = NOTIFICATION_LABEL) -> dict[str, Column]:
+def header_fields(
+    line: Column, notification_label: str = NOTIFICATION_LABEL, time_end: str = "-"
+) -> dict[str, Column]:
     """Split a header line into date, time, sender, body and kind.
 
     The date ends at the first comma and the clock time at the first dash
     after it. The sender runs from that dash to the next colon and the body
     follows it. A header with no body text after the sender part is a system
-    notification; one with nothing after the dash is malformed.
+    notification; one with nothing after the dash is malformed. In the bracketed
+    layout the date follows ``[`` and ``time_end`` is ``]``.
     """
+    end = rf"\{time_end}"
     rest = F.regexp_extract(line, r"(?s)^[^,]*,(.*)\z", 1)
-    date_part = F.regexp_extract(line, r"^([^,]*),", 1)
-    time_part = strip_controls(F.regexp_extract(rest, r"(?s)^([^-]*)", 1))
-    g3 = F.regexp_extract(rest, r"(?s)^[^-]*-([^:]*)", 1)
-    g4 = F.regexp_extract(rest, r"(?s)^[^-]*-[^:]*:(.*)\z", 1)
+    date_part = F.regexp_extract(line, r"^\[?([^,]*),", 1)
+    time_part = strip_controls(F.regexp_extract(rest, rf"(?s)^([^{end}]*)", 1))
+    g3 = F.regexp_extract(rest, rf"(?s)^[^{end}]*{end}([^:]*)", 1)
+    g4 = F.regexp_extract(rest, rf"(?s)^[^{end}]*{end}[^:]*:(.*)\z", 1)
     g3t = strip_controls(g3)
     empty = rest == ""
     unav = F.lit(UNAVAILABLE)
@@ -197,8 +203,46 @@ def assemble_messages(
     if files is not None:
         day_first = (F.col("date_format") == DAY_FIRST_DATE_FORMAT).alias("day_first")
         catalog = files.select("chat_id", F.struct(day_first, *file_columns).alias("file"))
-    grouped = _message_parts(classify_lines(lines), block_size, catalog).withColumn("cont", F.array_sort("cont"))
+    return _put_together(classify_lines(lines), catalog, notification_label, block_size, file_columns)
+
+
+def assemble_mixed_messages(
+    lines: DataFrame,
+    files: DataFrame,
+    *,
+    notification_label: str = NOTIFICATION_LABEL,
+    block_size: int = SEQUENCE_BLOCK,
+) -> DataFrame:
+    """Build ``messages`` from exports with dashed or with bracketed headers.
+
+    A file with more bracketed headers (``[date, time] sender: text``) than dashed
+    ones is bracketed; both kinds then start a message. In other files a bracketed
+    line is ordinary text. Adds ``layout`` to the columns of assemble_messages.
+    """
+    both = classify_lines(lines).withColumns(
+        {"bracketed": is_bracketed_header(F.col("line")), "part": block_of("line_no", block_size)}
+    )
+    lead = F.count_if("bracketed") - F.count_if("is_header")
+    # one row per block, so that no step gathers the lines of a huge file
+    parts = stored(both.groupBy("chat_id", "part").agg(lead.alias("lead")), "header-counts")
+    more = F.sum("lead").over(Window.partitionBy("chat_id")) > 0
+    parts = parts.select("chat_id", "part", F.when(more, "bracketed").otherwise("dashed").alias("layout"))
+    starts = F.col("is_header") | (F.col("bracketed") & (F.col("layout") == "bracketed"))
+    classified = both.join(parts, ["chat_id", "part"]).select("chat_id", "line_no", "line", starts.alias("is_header"))
+    day_first = (F.col("date_format") == DAY_FIRST_DATE_FORMAT).alias("day_first")
+    layouts = parts.select("chat_id", "layout").distinct()
+    catalog = layouts.join(files.select("chat_id", day_first), "chat_id", "left").select("chat_id", F.struct("day_first", "layout").alias("file"))
+    return _put_together(classified, catalog, notification_label, block_size, ["layout"])
+
+
+def _put_together(
+    classified: DataFrame, catalog: DataFrame | None, notification_label: str, block_size: int, file_columns: Sequence[str]
+) -> DataFrame:
+    grouped = _message_parts(classified, block_size, catalog).withColumn("cont", F.array_sort("cont"))
     f = header_fields(F.col("header"), notification_label)
+    if "layout" in file_columns:
+        other = header_fields(F.col("header"), notification_label, "]")
+        f = {c: F.when(F.col("header").startswith("["), other[c]).otherwise(f[c]) for c in f}
     text = F.when(F.size("cont") == 0, f["body"]).otherwise(
         F.concat(f["body"], F.lit("\n"), F.array_join(F.col("cont.line"), "\n"))
     )

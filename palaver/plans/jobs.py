@@ -5,7 +5,8 @@ a lazy DataFrame; jobs that store output write it under the cluster's shared
 folder (``spark.checkpoint.dir``). Jobs that read the messages more than once
 (self-joins of per-block tables, several scopes) first store them as a table,
 so the ingest runs once and each read is a pruned Parquet scan. The tables are ``export_lines``,
-``export_files``, ``word_lists``, ``feed_events`` and ``feed_labels``.
+``export_files``, ``word_lists``, ``feed_events``, ``feed_labels`` and
+``rated_texts``.
 """
 
 from __future__ import annotations
@@ -313,6 +314,11 @@ def ingest_exports(spark, folder):
     return pipeline.ingest_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
 
 
+def ingest_mixed_exports(spark, folder):
+    path = job_dir(spark, "ingest_mixed_exports", folder)
+    return pipeline.ingest_mixed_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
+
+
 def analyze_exports(spark, folder):
     out = job_dir(spark, "analyze_exports", folder)
     return pipeline.analyze_exports(
@@ -377,7 +383,8 @@ def approx_corpus_heavy_hitters(spark, folder):
 def message_sentiment_model(spark, folder):
     deduped = feed.feed_dedupe(feed_events_of(spark, folder))
     current = feed.current_messages(feed.latest_versions(deduped))
-    return models.message_sentiment_model(deduped, read_table(spark, folder, "feed_labels"), current)
+    labels, rated = read_table(spark, folder, "feed_labels"), read_table(spark, folder, "rated_texts")
+    return models.message_sentiment_model(deduped, labels, rated, current)
 
 
 def chat_topics_lda(spark, folder):

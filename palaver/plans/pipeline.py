@@ -9,10 +9,11 @@ clustered by bucket before the write, and large buckets are written by many task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from palaver.config import NOTIFICATION_LABEL, SEQUENCE_BLOCK
+from palaver.config import DAY_FIRST_DATE_FORMAT, NOTIFICATION_LABEL, SEQUENCE_BLOCK
+from palaver.functions.ordered import block_of
 from palaver.functions.text import drop_leading_bom, is_header_line, parse_export_date
 from palaver.operators import counts, ingest
 from palaver.operators.catalog import reduce_reexports, reexport_batch
@@ -52,6 +53,12 @@ def ingest_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, path
     return read_messages(spark, path)
 
 
+def ingest_mixed_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Like ingest_exports, for dashed and bracketed files together; adds ``layout``."""
+    store_messages(ingest.assemble_mixed_messages(lines, files), path)
+    return spark.read.parquet(path).select(*ingest.MESSAGE_COLUMNS, "layout")
+
+
 def validate_exports(
     lines: DataFrame, files: DataFrame, label: str = NOTIFICATION_LABEL, block_size: int = SEQUENCE_BLOCK
 ) -> DataFrame:
@@ -61,46 +68,30 @@ def validate_exports(
     n_malformed, n_bad_date, has_header, in_catalog.
     """
     numbered = ingest.number_messages(ingest.classify_lines(lines), block_size)
-    heads = _header_rows(numbered, files, label)
-    per_line = numbered.groupBy("chat_id").agg(
+    f = ingest.header_fields(F.col("line"), label)
+    bad_date = lambda day_first: F.col("is_header") & parse_export_date(f["date_raw"], F.lit(day_first)).isNull()
+    per_file = numbered.groupBy("chat_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(F.col("msg_no") == 0).cast("long").alias("n_preamble"),
-    )
-    per_msg = heads.groupBy("chat_id").agg(
-        F.count(F.lit(1)).alias("n_messages"),
-        F.count_if(F.col("kind") == "notification").cast("long").alias("n_notifications"),
-        F.count_if(F.col("kind") == "malformed").cast("long").alias("n_malformed"),
-        F.count_if(F.col("msg_date").isNull()).cast("long").alias("n_bad_date"),
-    )
-    catalog = files.select("chat_id", F.lit(True).alias("in_catalog"))
-    zero = F.lit(0).cast("long")
-    return (
-        per_line.join(per_msg, "chat_id", "left")
-        .join(catalog, "chat_id", "left")
-        .select(
-            "chat_id",
-            "n_lines",
-            "n_preamble",
-            F.coalesce("n_messages", zero).alias("n_messages"),
-            F.coalesce("n_notifications", zero).alias("n_notifications"),
-            F.coalesce("n_malformed", zero).alias("n_malformed"),
-            F.coalesce("n_bad_date", zero).alias("n_bad_date"),
-            (F.coalesce("n_messages", zero) > 0).alias("has_header"),
-            F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"),
-        )
+        F.count_if(F.col("msg_no") == 0).alias("n_preamble"),
+        F.count_if("is_header").alias("n_messages"),
+        F.count_if(F.col("is_header") & (f["kind"] == "notification")).alias("n_notifications"),
+        F.count_if(F.col("is_header") & (f["kind"] == "malformed")).alias("n_malformed"),
+        # the catalog tells which date order holds once a file is down to one row
+        F.count_if(bad_date(False)).alias("bad_month_first"),
+        F.count_if(bad_date(True)).alias("bad_day_first"),
     )
-
-
-def _header_rows(numbered: DataFrame, files: DataFrame, label: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Header lines with their message's kind and calendar date (plus ``keep`` columns)."""
-    heads = numbered.where("is_header")
-    f = ingest.header_fields(F.col("line"), label)
-    order = files.select("chat_id", (F.col("date_format") == "d/M/yy").alias("day_first"))
-    return (
-        heads.select("chat_id", "line_no", "msg_no", *keep, f["kind"].alias("kind"), f["date_raw"].alias("date_raw"))
-        .join(order, "chat_id", "left")
-        .withColumn("msg_date", parse_export_date(F.col("date_raw"), F.coalesce("day_first", F.lit(False))))
-        .drop("day_first")
+    day_first = F.col("date_format") == DAY_FIRST_DATE_FORMAT
+    catalog = files.select("chat_id", "date_format", F.lit(True).alias("listed"))
+    return per_file.join(catalog, "chat_id", "left").select(
+        "chat_id",
+        "n_lines",
+        "n_preamble",
+        "n_messages",
+        "n_notifications",
+        "n_malformed",
+        F.when(day_first, F.col("bad_day_first")).otherwise(F.col("bad_month_first")).alias("n_bad_date"),
+        (F.col("n_messages") > 0).alias("has_header"),
+        F.coalesce("listed", F.lit(False)).alias("in_catalog"),
     )
 
 
@@ -116,20 +107,22 @@ def quarantine_bad_lines(
     """
     line = drop_leading_bom(F.col("line"))
     classified = lines.select(
-        "chat_id", "line_no", F.col("line").alias("raw"), line.alias("line"), is_header_line(line).alias("is_header")
+        "chat_id", "line_no", "line", line.alias("clean"), is_header_line(line).alias("is_header"), block_of("line_no", block_size).alias("part")
     )
-    numbered = ingest.number_messages(classified, block_size)
-    heads = _header_rows(numbered, files, label, keep=("raw",))
-    bad_heads = heads.where((F.col("kind") == "malformed") | F.col("msg_date").isNull()).select(
-        "chat_id",
-        "line_no",
-        F.col("raw").alias("line"),
-        F.when(F.col("kind") == "malformed", "malformed").otherwise("bad_date").alias("reason"),
+    # what a line must know of its file, once per block, so that a huge file is not gathered in one task
+    parts = classified.groupBy("chat_id", "part").agg(F.max("is_header").alias("has_header"))
+    anywhere = F.coalesce(F.max("has_header").over(Window.partitionBy("chat_id")), F.lit(False))
+    order = files.select("chat_id", (F.col("date_format") == DAY_FIRST_DATE_FORMAT).alias("day_first"))
+    parts = parts.withColumn("has_header", anywhere).join(order, "chat_id", "left")
+    f = ingest.header_fields(F.col("clean"), label)
+    msg_date = parse_export_date(f["date_raw"], F.coalesce("day_first", F.lit(False)))
+    reason = (
+        F.when(~F.col("has_header"), "no_header")
+        .when(F.col("is_header") & (f["kind"] == "malformed"), "malformed")
+        .when(F.col("is_header") & msg_date.isNull(), "bad_date")
     )
-    headerless = numbered.groupBy("chat_id").agg(F.max("msg_no").alias("top")).where("top = 0").select("chat_id")
-    preamble = numbered.where("msg_no = 0").select("chat_id", "line_no", F.col("raw").alias("line"))
-    no_header = preamble.join(headerless, "chat_id", "left_semi").withColumn("reason", F.lit("no_header"))
-    return bad_heads.unionByName(no_header)
+    judged = classified.join(parts, ["chat_id", "part"]).select("chat_id", "line_no", "line", reason.alias("reason"))
+    return judged.where("reason is not null")
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:

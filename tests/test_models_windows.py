@@ -6,6 +6,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from helpers import files_df, lines_df
+from palaver.operators import ingest, models
 from palaver.plans import jobs
 from palaver.streaming.feed import stream_windowed_post_counts
 
@@ -25,6 +27,19 @@ def test_topics_shape(spark, sf001):
         assert 0.0 <= r.weight <= 1.0 and 1 <= r.topic_rank <= 3 and len(r.terms) == 8
 
 
+def test_rare_and_repeated_words_count(spark):
+    # Made-up chat lines: one day each, which differ in a word used once or in how often one is used.
+    texts = {"a": "boat trip", "b": "boat trip zyx", "c": "boat boat trip"}
+    lines = lines_df(spark, {c: [f"1/1/24, 9:00 AM - Ann: {t}"] for c, t in texts.items()})
+    files = files_df(spark, [(c, 1, c, True, "M/d/yy", None, "phone") for c in texts])
+    words = models.chat_day_words(ingest.assemble_messages(lines, files), files)
+    assert {(r.chat_id, r.word, r.n) for r in words.collect()} == {
+        ("a", "boat", 1), ("a", "trip", 1), ("b", "boat", 1), ("b", "trip", 1), ("b", "zyx", 1), ("c", "boat", 2), ("c", "trip", 1)
+    }
+    sizes = {r.chat_id: sorted(r.features.values.tolist()) for r in models.word_vectors(words).collect()}
+    assert sizes == {"a": [1, 1], "b": [1, 1, 1], "c": [1, 2]}
+
+
 def test_windowed_counts_equal_brute_force(spark):
     # Made-up posts: three rooms, a re-delivered copy and an edit that must not count.
     base = dt.datetime(2024, 3, 1)

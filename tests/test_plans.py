@@ -2,7 +2,7 @@
 
 import pytest
 
-from palaver.plans import jobs
+from palaver.plans import jobs, pipeline
 
 NATIVE = [
     "assemble_messages",
@@ -29,6 +29,21 @@ def test_no_python_in_plan(spark, sf0001, name):
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
+@pytest.mark.parametrize("job", [pipeline.validate_exports, pipeline.quarantine_bad_lines])
+def test_lines_never_meet_the_catalog_by_file_alone(spark, sf0001, job):
+    """Without broadcasts, lines are joined by file and block; only sums join by file."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(jobs.lines_of(spark, sf0001), jobs.files_of(spark, sf0001))
+        text = df._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for part in text.split("Join ")[1:]:
+        condition, *below = part.split("\n")
+        assert condition.count(" = ") > 1 or any(step in "".join(below[:3]) for step in ("Aggregate", "Window"))
+
+
 def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
     df = jobs.top_words(spark, sf0001)
     df._jdf.queryExecution().executedPlan()
