@@ -1,17 +1,18 @@
-"""Licence statements in documents, found by conditional compression.
+"""Licence statements in documents, named by conditional compression.
 
-A block of text is compressed alone and with each licence template as a raw
-zstandard dictionary. The template that shortens it most is the candidate; it is
-confirmed when the block and the template differ in few words. The differing words
-are returned, so that a reader can see what was changed.
+Stretches of words that differ from a licence template in few words are aligned
+with it, wherever they stand in a text. Each is compressed alone and with the
+template as a raw zstandard dictionary; of templates that fit the same place, the
+one that saves most names the licence. The differing words are returned, so that a
+reader can see what was changed.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -42,21 +43,57 @@ TEMPLATES = {
 # A block is a candidate when it has one of these word beginnings.
 CANDIDATE = r"(?i)licen[sc]|copyright|redistribut|permission is hereby"
 
-# Least part of a block's compressed size that a template must save.
-LEAST_REDUCTION = 0.3
-
 # Most differing words for each word of the template.
 MOST_DIFFERENCE = 0.2
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
+# A changed number, or one of these words, makes another licence.
+TERMS = {"nc", "nd", "sa", "by"}
+
+# The cost of such a change: more than any template allows.
+NEVER = 1 << 20
+
 
 def _words(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def _costs(words: list[str]) -> np.ndarray:
+    """What it costs to leave out or put in each word."""
+    return np.array([NEVER if w in TERMS or w[0].isdigit() else 1 for w in words], np.int64)
+
+
+def _rows(notice: list[str], words: np.ndarray, costs: np.ndarray) -> Iterator[np.ndarray]:
+    """For each beginning of the notice, its least difference from a stretch that ends before each word."""
+    before = np.concatenate(([0], np.cumsum(costs)))
+    row = np.zeros(len(words) + 1, np.int64)
+    yield row
+    for word, cost in zip(notice, _costs(notice), strict=True):
+        best = row + cost
+        best[1:] = np.where(words == word, np.minimum(row[:-1], best[1:]), best[1:])
+        row = np.minimum.accumulate(best - before) + before
+        yield row
+
+
+def _differences(notice: list[str], words: np.ndarray, costs: np.ndarray) -> tuple[int, list[str], list[str]]:
+    """Where the stretch at the end of the words starts, and what it lacks of and adds to the notice."""
+    rows = list(_rows(notice, words, costs))
+    missing, added, i, j = [], [], len(notice), len(words)
+    while i:
+        if j and words[j - 1] == notice[i - 1] and rows[i][j] == rows[i - 1][j - 1]:
+            i, j = i - 1, j - 1
+        elif j and rows[i][j] == rows[i][j - 1] + costs[j - 1]:
+            j -= 1
+            added.append(str(words[j]))
+        else:
+            i -= 1
+            missing.append(notice[i])
+    return j, missing[::-1], added[::-1]
+
+
 class LicenseMatcher:
-    """Ranks the templates for a block and compares the words with the best."""
+    """Aligns the templates with a text and ranks those that fit by what they save."""
 
     def __init__(self) -> None:
         options = {"level": 19, "write_content_size": False, "write_dict_id": False}
@@ -67,37 +104,32 @@ class LicenseMatcher:
                 content = zstandard.ZstdCompressionDict(notice.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 self.templates.append((name, _words(notice), zstandard.ZstdCompressor(dict_data=content, **options)))
 
-    def match(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        """Licence, size reduction, and the words missing from and added to its notice."""
-        raw = block.lower().encode()
-        size = len(self.alone.compress(raw))
-        sizes = sorted(((len(c.compress(raw)), i) for i, (_, _, c) in enumerate(self.templates)))
-        words = _words(block)
-        for reduced, i in sizes:
-            reduction = 1 - reduced / size
-            if reduction < LEAST_REDUCTION:
-                return None
-            name, notice, _ = self.templates[i]
-            missing, added = _differences(notice, words)
-            if len(missing) + len(added) <= MOST_DIFFERENCE * len(notice) and not _changes_meaning(missing, added):
-                return name, reduction, missing, added
-        return None
-
-
-def _differences(notice: list[str], words: list[str]) -> tuple[list[str], list[str]]:
-    """What must be taken out of and put into the notice to get the part of the block that it covers."""
-    steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-    if steps and steps[0][0] == "insert":
-        steps = steps[1:]
-    if steps and steps[-1][0] == "insert":
-        steps = steps[:-1]
-    missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in notice[a:b]]
-    return missing, [w for kind, _, _, a, b in steps if kind != "equal" for w in words[a:b]]
-
-
-def _changes_meaning(missing: list[str], added: list[str]) -> bool:
-    """A changed number, or a changed two-letter term such as NC, is another licence."""
-    return any(w[0].isdigit() or len(w) == 2 and w in {"nc", "nd", "sa", "by"} for w in missing + added)
+    def find(self, text: str) -> list[tuple[int, int, str, float, list[str], list[str]]]:
+        """Start, end, licence, size reduction, and the words missing from and added to the notice, in text order."""
+        spans = [m.span() for m in WORD.finditer(text)]
+        words = np.array([text[a:b].lower() for a, b in spans], object)
+        present, costs, found = set(words), _costs(words), []
+        for name, notice, compressor in self.templates:
+            most = int(MOST_DIFFERENCE * len(notice))
+            # words that the text has nowhere are missing in any alignment
+            if sum(c for w, c in zip(notice, _costs(notice), strict=True) if w not in present) > most:
+                continue
+            *_, least = _rows(notice, words, costs)
+            ends = np.flatnonzero(least <= most)
+            for run in np.split(ends, np.flatnonzero(np.diff(ends) > 1) + 1) if len(ends) else []:
+                last = int(run[np.argmin(least[run])])
+                first = max(0, last - len(notice) - most)
+                start, missing, added = _differences(notice, words[first:last], costs[first:last])
+                a, b = spans[first + start][0], spans[last - 1][1]
+                b += text.startswith(".", b)
+                raw = text[a:b].lower().encode()
+                size, reduced = len(self.alone.compress(raw)), len(compressor.compress(raw))
+                found.append((reduced - size, len(missing) + len(added), a, b, name, 1 - reduced / size, missing, added))
+        kept = []
+        for _, _, a, b, *hit in sorted(found):
+            if all(b <= start or end <= a for start, end, *_ in kept):
+                kept.append((a, b, *hit))
+        return sorted(kept)
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -105,9 +137,9 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     Columns: doc_id, block (the line's number in its text, from 0), license,
     reduction (part of the compressed size that the template saves), missing and
-    added (words that differ from the template), text (the line). Every line of the
-    whole text is a block. Null and empty texts give no rows, nor does an empty
-    table; repeated rows give repeated results.
+    added (words that differ from the template), text (the statement). Other text may
+    stand around a statement, and a line may hold several. Null and empty texts give
+    no rows, nor does an empty table; repeated rows give repeated results.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,8 +150,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         for rows in batches:
             found = []
             for doc_id, block, text in zip(*(rows.column(i).to_pylist() for i in range(3)), strict=True):
-                if (hit := matcher.match(text)) is not None:
-                    found.append((doc_id, block, *hit, text))
+                found += [(doc_id, block, *hit, text[a:b]) for a, b, *hit in matcher.find(text)]
             if found:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 

@@ -68,3 +68,18 @@ def test_licence_notices(documents):
         (1, 1): ("Apache-2.0", [], []), (3, 0): ("CC-BY-4.0", [], []), (4, 0): ("CC-BY-NC-4.0", [], []),
         (8, 1): ("MIT", [], []), (9, 0): ("GPL-3.0-only", ["work"], ["book"]),
     }
+
+
+def test_licence_notices_amid_other_text(documents):
+    # Made-up text around the notices, for the test only.
+    docs = documents(
+        (1, f"{PLAIN}. Released under the MIT License. {PLAIN}"),
+        (2, f"{PLAIN}. Licensed under the Apache License, Version 2.0. Pictures are licensed under CC BY-NC 4.0."),
+        (3, f"{PLAIN}. Licensed under the Apache License, Version 3.0. {PLAIN}"),
+    )
+    got = sorted((r.doc_id, r.license, r.missing, r.added, r.text) for r in licenses.find_licenses(docs).collect())
+    assert got == [
+        (1, "MIT", [], [], "Released under the MIT License."),
+        (2, "Apache-2.0", [], [], "Licensed under the Apache License, Version 2.0."),
+        (2, "CC-BY-NC-4.0", [], [], "licensed under CC BY-NC 4.0."),
+    ]
