@@ -40,13 +40,14 @@ TEMPLATES = {
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
 
-# A block is a candidate when it has one of these word beginnings.
-CANDIDATE = r"(?i)licen[sc]|copyright|redistribut|permission is hereby"
+# A text is searched when it has one of these word beginnings.
+CANDIDATE = r"(?i)licen[sc]|copyright|redistribut|permission"
 
 # Most differing words for each word of the template.
 MOST_DIFFERENCE = 0.2
 
 WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+LINE_BREAK = re.compile(r"\r\n|[\n\r]")
 
 # A changed number, or one of these words, makes another licence.
 TERMS = {"nc", "nd", "sa", "by"}
@@ -135,11 +136,12 @@ class LicenseMatcher:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per licence statement.
 
-    Columns: doc_id, block (the line's number in its text, from 0), license,
-    reduction (part of the compressed size that the template saves), missing and
-    added (words that differ from the template), text (the statement). Other text may
-    stand around a statement, and a line may hold several. Null and empty texts give
-    no rows, nor does an empty table; repeated rows give repeated results.
+    Columns: doc_id, block (the number of the line on which the statement starts, from
+    0), license, reduction (part of the compressed size that the template saves),
+    missing and added (words that differ from the template), text (the statement).
+    A statement may run over several lines, also with comment signs before each, and
+    other text may stand around it. Null and empty texts give no rows, nor does an
+    empty table; repeated rows give repeated results.
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,15 +151,14 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         kinds = [pa.int64(), pa.int32(), pa.string(), pa.float64(), words, words, pa.string()]
         for rows in batches:
             found = []
-            for doc_id, block, text in zip(*(rows.column(i).to_pylist() for i in range(3)), strict=True):
-                found += [(doc_id, block, *hit, text[a:b]) for a, b, *hit in matcher.find(text)]
+            for doc_id, text in zip(*(rows.column(i).to_pylist() for i in range(2)), strict=True):
+                for a, b, *hit in matcher.find(text):
+                    found.append((doc_id, len(LINE_BREAK.findall(text, 0, a)), *hit, text[a:b]))
             if found:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*found, strict=True), kinds, strict=True)], names)
 
-    blocks = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        F.col("doc_id").cast("long"), F.posexplode(F.split("text", r"\r\n|[\n\r]")).alias("block", "text")
-    )
-    return blocks.where(F.col("text").rlike(CANDIDATE)).mapInArrow(
+    texts = docs.where(F.col("text").rlike(CANDIDATE)).select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(
         match, "doc_id long, block int, license string, reduction double, missing array<string>, added array<string>, text string"
     )
 

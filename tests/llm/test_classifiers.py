@@ -83,3 +83,13 @@ def test_licence_notices_amid_other_text(documents):
         (2, "Apache-2.0", [], [], "Licensed under the Apache License, Version 2.0."),
         (2, "CC-BY-NC-4.0", [], [], "licensed under CC BY-NC 4.0."),
     ]
+
+
+def test_licence_notices_over_several_lines(documents):
+    docs = documents(
+        (1, "Title\r\nThis work is licensed under the GNU General\r\nPublic License, version 3.\r\nmore"),
+        (2, "# Permission is\n# hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated"
+            " documentation files, to deal in the\n# Software without restriction."),
+    )
+    got = sorted((r.doc_id, r.block, r.license, r.missing, r.added) for r in licenses.find_licenses(docs).collect())
+    assert got == [(1, 1, "GPL-3.0-only", [], []), (2, 0, "MIT", [], [])]
