@@ -1,5 +1,7 @@
 """Language, toxicity and licences: held-out accuracy and odd rows."""
 
+import textwrap
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,10 +88,39 @@ def test_licence_notices_amid_other_text(documents):
 
 
 def test_licence_notices_over_several_lines(documents):
-    docs = documents(
-        (1, "Title\r\nThis work is licensed under the GNU General\r\nPublic License, version 3.\r\nmore"),
-        (2, "# Permission is\n# hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated"
-            " documentation files, to deal in the\n# Software without restriction."),
-    )
-    got = sorted((r.doc_id, r.block, r.license, r.missing, r.added) for r in licenses.find_licenses(docs).collect())
+    grant = (
+        "# Permission is\n# hereby granted, free of charge, to any person obtaining a copy\n# of this software and"
+        " associated documentation files, to deal in the\n# Software without restriction."
+    )
+    work = "Title\r\nThis work is licensed under the GNU General\r\nPublic License, version 3.\r\nmore"
+    found = licenses.find_licenses(documents((1, work), (2, grant))).collect()
+    got = sorted((r.doc_id, r.block, r.license, r.missing, r.added) for r in found)
     assert got == [(1, 1, "GPL-3.0-only", [], []), (2, 0, "MIT", [], [])]
+
+
+def test_common_licences_are_told_apart():
+    matcher = licenses.LicenseMatcher()
+    for name, notices in licenses.TEMPLATES.items():
+        for notice in notices:
+            text = f"{PLAIN}.\n" + textwrap.fill(notice, 80, initial_indent=" * ", subsequent_indent=" * ") + f"\n{PLAIN}"
+            assert [(found, missing, added) for _, _, found, _, missing, added in matcher.find(text)] == [(name, [], [])], notice
+
+
+GNU_HEADER = "is free software; you can redistribute it and/or modify it under the terms of the GNU"
+LATER = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (f"This program {GNU_HEADER} General Public License {LATER.format(3)}", ["GPL-3.0-or-later"]),
+        (f"This library {GNU_HEADER} Lesser General Public License {LATER.format(2.1)}", ["LGPL-2.1-or-later"]),
+        (f"This library {GNU_HEADER} General Public License version 2 as published by the FSF.", ["GPL-2.0-only"]),
+        ("Text is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", ["CC-BY-SA-3.0"]),
+        ("Licensed under the GNU Affero General Public License v3.0 or later.", ["AGPL-3.0-or-later"]),
+        ("Released under the License.", []),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial 1.0 License.", []),
+    ],
+)
+def test_usual_licence_headers(text, names):
+    assert [found for _, _, found, *_ in licenses.LicenseMatcher().find(text)] == names
