@@ -6,7 +6,8 @@ query is compared with the rows of its own range and of the two beside it; the
 finds of all curves are merged and ranked by the original vectors.
 
 The ranges hold a fixed share of all rows, as recall depends on the share that is
-compared. Slabs bound what a task holds.
+compared; a small table has fewer, so that each holds enough rows to choose from.
+Slabs bound what a task holds.
 """
 
 from __future__ import annotations
@@ -123,15 +124,19 @@ def find_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) -
     known = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("is_query"))
     known = stored(_with_keys(known.where(usable(F.col("vector")))), "curve-keys")
     count = known.count()
-    shares = [i / RANGES for i in range(1, RANGES)]
-    cuts = known.select([F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(CURVES)]).first()
-    place = [sum(((F.col("keys")[c] > cut).cast("int") for cut in cuts[c] or []), F.lit(0)) for c in range(CURVES)]
+    ranges = max(1, min(RANGES, count // (2 * k)))
+    shares = [i / ranges for i in range(1, ranges)]
+    cuts = [[]] * CURVES
+    if shares:
+        cuts = known.select([F.percentile_approx(F.col("keys")[c], shares, 10_000).alias(str(c)) for c in range(CURVES)]).first()
+    # a key that fills several ranges gives equal cuts; they count once, so that no number between two ranges is left out
+    place = [sum(((F.col("keys")[c] > cut).cast("int") for cut in set(cuts[c])), F.lit(0)) for c in range(CURVES)]
     placed = known.select("vec_id", "vector", "is_query", F.posexplode(F.array(*place)).alias("curve", "range"))
 
-    slabs = -(-count // (SLAB_ROWS * RANGES)) or 1
+    slabs = -(-count // (SLAB_ROWS * ranges)) or 1
     slab = F.pmod(F.xxhash64("vec_id"), F.lit(slabs)).cast("int")
     rows = placed.withColumns({"slab": slab, "part": F.explode(F.sequence(F.lit(0), F.lit(slabs - 1)))})
-    near = F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(RANGES - 1))))
+    near = F.explode(F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(ranges - 1))))
     queries = placed.where("is_query").withColumns({"part": slab, "range": near}).withColumn("slab", F.explode(F.sequence(F.lit(0), F.lit(slabs - 1))))
 
     # new names for the columns' identities, as both sides come from one table

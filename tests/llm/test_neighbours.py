@@ -45,3 +45,13 @@ def test_few_rows(spark):
     found = neighbours.find_neighbours(table, F.col("vec_id") == 0)
     assert [tuple(r) for r in found.orderBy("rank").collect()] == [(0, 1, 2, 2.0), (0, 2, 1, 0.5)]
     assert neighbours.find_neighbours(table.where("false"), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("equal", [0, 30])
+@pytest.mark.parametrize("count", [6, 15, 21, 45])
+def test_small_tables_fill_every_rank(spark, count, equal):
+    vectors = np.random.default_rng(count).standard_normal((count + equal, 8))
+    vectors[count:] = vectors[0]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.find_neighbours(table, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(count + equal), min(20, count + equal - 1))
