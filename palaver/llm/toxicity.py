@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from palaver.llm.batches import text_chunks
 from palaver.llm.language import fold
@@ -30,10 +32,9 @@ LEVEL = 12
 ORDINARY_BYTES = 30_000
 TOXIC_BYTES = 2_000
 
-# Labelled documents to learn from, those with the smallest hash of their doc_id,
-# and the part of their text that is used: a bounded sample of any corpus.
+# Labelled documents to learn from, those with the smallest hash of their doc_id:
+# a bounded sample of any corpus. Their whole texts are used.
 TRAINING_DOCUMENTS = 6_000
-TRAINING_BYTES = 1 << 14
 
 # A document of few words needs more than one hit to stand out.
 PRIOR_WORDS = 20
@@ -51,10 +52,22 @@ def _stems(word: bytes) -> list[bytes]:
     return [word[:n] for n in STEMS if len(word) >= n]
 
 
-def _marking_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> list[bytes]:
+def _counts(samples: Iterable[tuple[str | None, int]]) -> Counter:
+    """How many documents of a label there are, how many have a stem, and how often a word occurs in them."""
+    counts = Counter()
+    for text, label in samples:
+        words = Counter(w.strip(EDGES) for w in (text or "").encode().lower().split())
+        counts[label, "documents", b""] += 1
+        counts.update((label, "stem", s) for s in {s for w in words for s in _stems(w)})
+        for word, n in words.items():
+            counts[label, "word", word] += n
+    return counts
+
+
+def _marking_words(sample: Counter) -> list[bytes]:
     """Words of toxic documents whose beginning is clearly more frequent there, rarest first."""
-    counts = [Counter(s for words in docs for s in {s for w in set(words) for s in _stems(w)}) for docs in (toxic, ordinary)]
-    a, b = len(toxic), len(ordinary)
+    counts = [Counter({s: n for (of, kind, s), n in sample.items() if of == label and kind == "stem"}) for label in (1, 0)]
+    a, b = (sample[label, "documents", b""] for label in (1, 0))
 
     def gain(stem: bytes) -> float:
         """Log-likelihood ratio of two document frequencies against a common one."""
@@ -64,8 +77,8 @@ def _marking_words(toxic: list[list[bytes]], ordinary: list[list[bytes]]) -> lis
         return part(x, a) + part(y, b)
 
     marks = {s for s, x in counts[0].items() if x >= 3 and x / a > 3 * (counts[1][s] + 0.5) / b and gain(s) > 12}
-    found = Counter(w for words in toxic for w in words if not marks.isdisjoint(_stems(w)))
-    return [w for w, _ in sorted(found.items(), key=lambda x: (x[1], x[0]))]
+    found = [(n, w) for (label, kind, w), n in sample.items() if label == 1 and kind == "word" and not marks.isdisjoint(_stems(w))]
+    return [w for _, w in sorted(found)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -131,24 +144,30 @@ def fit(samples: list[tuple[str | None, int]]) -> ToxicityModel | None:
 
     Returns None when one of the two labels is missing in a half.
     """
-    texts = [((text or "").encode()[:TRAINING_BYTES].lower(), label) for text, label in samples]
-    learn, check = texts[::2], texts[1::2]
-    if any({label for _, label in half} != {0, 1} for half in (learn, check)):
+    learn, check = samples[::2], samples[1::2]
+    if (model := _dictionaries(_counts(learn))) is None:
         return None
+    compressors = _compressor(model.toxic), _compressor(model.ordinary)
+    return _calibrated(model, [(model.gain((text or "").encode(), compressors), label) for text, label in check])
 
-    def dictionaries(part: list[tuple[bytes, int]]) -> ToxicityModel:
-        words = {k: [[w.strip(EDGES) for w in text.split()] for text, label in part if label == k] for k in (0, 1)}
-        marking = b" ".join(_marking_words(words[1], words[0]))[-TOXIC_BYTES:]
-        ordinary = [w for some in words[0] for w in some]
-        random.Random(0).shuffle(ordinary)
-        text = b" ".join(ordinary[: (ORDINARY_BYTES + TOXIC_BYTES) // 2])
-        shared, filler = text[:ORDINARY_BYTES], text[ORDINARY_BYTES : ORDINARY_BYTES + len(marking)]
-        return ToxicityModel(marking + b" " + shared, filler + b" " + shared)
 
-    model = dictionaries(learn)
-    compressors = _compressor(model.toxic), _compressor(model.ordinary)
-    gains = np.array([model.gain(text, compressors) for text, _ in check])
-    model.slope, model.middle = _calibrate(gains, np.array([label for _, label in check]))
+def _dictionaries(sample: Counter) -> ToxicityModel | None:
+    """A model that is not calibrated yet; None when a label is missing."""
+    if not all(sample[label, "documents", b""] for label in (0, 1)):
+        return None
+    marking = b" ".join(_marking_words(sample))[-TOXIC_BYTES:]
+    words = sorted((w, n) for (label, kind, w), n in sample.items() if label == 0 and kind == "word")
+    size = min((ORDINARY_BYTES + TOXIC_BYTES) // 2, sum(n for _, n in words))
+    text = b" ".join(random.Random(0).sample([w for w, _ in words], size, counts=[n for _, n in words])) if words else b""
+    shared, filler = text[:ORDINARY_BYTES], text[ORDINARY_BYTES : ORDINARY_BYTES + len(marking)]
+    return ToxicityModel(marking + b" " + shared, filler + b" " + shared)
+
+
+def _calibrated(model: ToxicityModel, gains: list[tuple[float, int]]) -> ToxicityModel | None:
+    """The model with a threshold and slope after labelled gains; None when a label is missing."""
+    if {label for _, label in gains} != {0, 1}:
+        return None
+    model.slope, model.middle = _calibrate(np.array([gain for gain, _ in gains]), np.array([label for _, label in gains]))
     return model
 
 
@@ -171,33 +190,51 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Fit on at most TRAINING_DOCUMENTS labelled documents (see fit).
 
     ``labels`` has doc_id and toxic (0 or 1); rows with a null label are left out.
+    Texts are counted and measured in tasks, as they may be too long for the driver.
     """
-    marked = labels.where("toxic is not null").select("doc_id", "toxic")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            found = _counts((text.as_py(), label.as_py()) for text, label in zip(rows["text"], rows["toxic"], strict=True))
+            names, kinds = ["toxic", "kind", "word", "n"], [pa.int32(), pa.string(), pa.binary(), pa.int64()]
+            columns = zip(*((*key, n) for key, n in found.items()), strict=True) if found else [[]] * 4
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+
+    marked = labels.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     order = F.xxhash64("doc_id")
     sample = marked.orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS)
-    texts = docs.select("doc_id", F.substring("text", 1, TRAINING_BYTES).alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = texts.select("doc_id", "text", "toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    pairs = list(zip(rows["text"].to_pylist(), rows["toxic"].to_pylist(), strict=True))
-    random.Random(0).shuffle(pairs)
-    return fit(pairs)
+    # every other document of each label is kept for calibration
+    place = F.row_number().over(Window.partitionBy("toxic").orderBy(order, "doc_id"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("checks", place % 2 == 0)), "doc_id")
+    counted = texts.where("not checks").select("text", "toxic").mapInArrow(count, "toxic int, kind string, word binary, n long")
+    totals = counted.groupBy("toxic", "kind", "word").agg(F.sum("n").alias("n")).toArrow()
+    model = _dictionaries(Counter({tuple(key): n for *key, n in zip(*(c.to_pylist() for c in totals.columns), strict=True)}))
+    if model is None:
+        return None
+    gain = _measure(F.col("text"), model, docs.sparkSession, scored=False)
+    gains = texts.where("checks").select(gain.alias("gain"), "toxic").toArrow()
+    return _calibrated(model, sorted(zip(gains["gain"].to_pylist(), gains["toxic"].to_pylist(), strict=True)))
 
 
-def toxicity_of(text: Column, model: ToxicityModel | None, spark: SparkSession) -> Column:
-    """The score of a text from 0 to 1; 0 without a model."""
+def _measure(text: Column, model: ToxicityModel, spark: SparkSession, scored: bool) -> Column:
+    """What the toxic dictionary gains on each text, or the score for it."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        model, scores = shared.value, []
-        if model is None:
-            return pa.array(np.zeros(len(texts)))
+    def measure(texts: pa.Array) -> pa.Array:
+        model, values = shared.value, []
         compressors = _compressor(model.toxic), _compressor(model.ordinary)
         for _, data, offsets in text_chunks([pa.record_batch([texts], ["text"])]):
             whole, cuts = data.tobytes(), offsets.tolist()
-            scores += [model.score(model.gain(whole[a:b], compressors)) for a, b in zip(cuts, cuts[1:], strict=False)]
-        return pa.array(scores, pa.float64())
+            values += [model.gain(whole[a:b], compressors) for a, b in zip(cuts, cuts[1:], strict=False)]
+        return pa.array([model.score(gain) for gain in values] if scored else values, pa.float64())
 
-    return score(text)
+    return measure(text)
+
+
+def toxicity_of(text: Column, model: ToxicityModel | None, spark: SparkSession) -> Column:
+    """The score of a text from 0 to 1; 0 without a model."""
+    return F.lit(0.0) if model is None else _measure(text, model, spark, scored=True)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:

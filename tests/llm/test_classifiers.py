@@ -57,6 +57,16 @@ def test_without_labels_nothing_is_toxic(documents):
     assert toxicity.drop_toxic(documents((1, "x"), (2, None)), None).count() == 2
 
 
+def test_toxic_words_late_in_long_documents_are_learned(spark, documents):
+    # Made-up insults, for the test only.
+    texts = [PLAIN * 200 + ("you filthy blockhead " * 40 if i % 2 else PLAIN) for i in range(80)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int")
+    model = toxicity.train(documents(*enumerate(texts)), labels)
+    assert b"blockhead" in model.toxic and b"blockhead" not in model.ordinary
+    got = toxicity.score_toxicity(documents((1, texts[0]), (2, texts[1])), model).collect()
+    assert {r.doc_id: r.predicted for r in got} == {1: 0, 2: 1}
+
+
 def test_licence_notices(documents):
     docs = documents(
         (1, "Some text.\nLicensed under the Apache License, Version 2.0.\r\nmore"),
