@@ -28,9 +28,8 @@ from palaver.sources.tables import read_table
 WINDOW_WORDS = 8
 LEVEL = 12
 
-# Bytes of ordinary text in both dictionaries, and of toxic phrases in one.
+# Bytes of ordinary text in both dictionaries; one has all toxic phrases besides.
 ORDINARY_BYTES = 30_000
-TOXIC_BYTES = 2_000
 
 # Labelled documents to learn from, those with the smallest hash of their doc_id:
 # a bounded sample of any corpus. Their whole texts are used.
@@ -155,9 +154,9 @@ def _dictionaries(sample: Counter) -> ToxicityModel | None:
     """A model that is not calibrated yet; None when a label is missing."""
     if not all(sample[label, "documents", b""] for label in (0, 1)):
         return None
-    marking = b" ".join(_marking_words(sample))[-TOXIC_BYTES:]
+    marking = b" ".join(_marking_words(sample))
     words = sorted((w, n) for (label, kind, w), n in sample.items() if label == 0 and kind == "word")
-    size = min((ORDINARY_BYTES + TOXIC_BYTES) // 2, sum(n for _, n in words))
+    size = min((ORDINARY_BYTES + len(marking)) // 2, sum(n for _, n in words))
     text = b" ".join(random.Random(0).sample([w for w, _ in words], size, counts=[n for _, n in words])) if words else b""
     shared, filler = text[:ORDINARY_BYTES], text[ORDINARY_BYTES : ORDINARY_BYTES + len(marking)]
     return ToxicityModel(marking + b" " + shared, filler + b" " + shared)

@@ -67,6 +67,15 @@ def test_toxic_words_late_in_long_documents_are_learned(spark, documents):
     assert {r.doc_id: r.predicted for r in got} == {1: 0, 2: 1}
 
 
+def test_every_toxic_word_enters_the_dictionary():
+    # Made-up insults, for the test only.
+    insults = [f"blockhead{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(500)]
+    rude = lambda i: PLAIN + " ".join(insults[i % 50 * 10 : i % 50 * 10 + 10])
+    model = toxicity.fit([(rude(i // 4), 1) if i % 4 < 2 else (PLAIN * 20, 0) for i in range(400)])
+    assert set(insults) <= set(model.toxic.decode().split())
+    assert abs(len(model.toxic) - len(model.ordinary)) <= 1
+
+
 def test_licence_notices(documents):
     docs = documents(
         (1, "Some text.\nLicensed under the Apache License, Version 2.0.\r\nmore"),
