@@ -17,13 +17,25 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 KNOWN_WORDS = 120_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary: itself if printable, else the next from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks the bytes where a text, or a space after a visible character, starts."""
+    cut = np.zeros(len(data) + 1, bool)
+    cut[offsets] = True
+    spaces = np.flatnonzero(data == 0x20)
+    spaces = spaces[spaces > 0]
+    before, lead = data[spaces - 1], data[np.maximum(spaces - 2, 0)]
+    # visible ASCII, or the second byte of a letter from U+00C0 on
+    cut[spaces[((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))]] = True
+    return cut
+
+
 class WordTokenizer:
     """A byte-level BPE tokenizer file, applied word by word.
 
@@ -35,7 +47,7 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self.full = Tokenizer.from_file(path)
-        letters = _byte_letters()
+        letters = byte_letters()
         vocabulary = self.full.get_vocab(with_added_tokens=False)
         special = {t.content for t in self.full.get_added_tokens_decoder().values()}
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
@@ -50,14 +62,7 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and where each text's ids start (see text_chunks)."""
-        cut = np.zeros(len(data) + 1, bool)
-        cut[offsets] = True
-        spaces = np.flatnonzero(data == 0x20)
-        spaces = spaces[spaces > 0]
-        before, lead = data[spaces - 1], data[np.maximum(spaces - 2, 0)]
-        # visible ASCII, or the second byte of a letter from U+00C0 on
-        cut[spaces[((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (lead >= 0xC3) & (lead < 0xE0))]] = True
-        cuts = np.flatnonzero(cut)
+        cuts = np.flatnonzero(word_cuts(data, offsets))
         if len(cuts) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         words = pa.Array.from_buffers(
