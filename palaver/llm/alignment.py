@@ -46,8 +46,8 @@ class BothTokenizers:
         self.encode_a = first.fast.encode_ordinary
         self.bytes_a = {i: bytes(letters[c] for c in t) for t, i in first.full.get_vocab(with_added_tokens=False).items() if all(c in letters for c in t)}
         model = SentencePieceProcessor(model_file=pieces)
-        # the model puts a space before a text, but not before an empty one
-        self.encode_b = lambda word: model.encode(word[1:], num_threads=1) if word != " " else [model.piece_to_id("▁")]
+        self.encode_b = lambda texts: model.encode(texts, num_threads=1)
+        self.space_b = model.piece_to_id("▁")
         self.bytes_b = [
             bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
@@ -57,14 +57,15 @@ class BothTokenizers:
         self.names_a, self.names_b = written(max(self.bytes_a) + 1, b"|"), written(len(self.bytes_b), b";")
         self.known: dict[bytes, tuple] = {}
 
-    def _word(self, word: bytes) -> tuple:
-        """(ids, lengths) of A and of B, with no ids where one of them does not give back the word."""
-        text = word.decode()
-        a, b = self.encode_a(text), self.encode_b(text)
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(parts_a) != word or b"".join(parts_b) != word:
-            return [], [], [], []
-        return a, [len(p) for p in parts_a], b, [len(p) for p in parts_b]
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember (ids, lengths) of A and of B, with no ids where one of them does not give back the word."""
+        texts = [word.decode() for word in words]
+        # the model puts a space before a text, but not before an empty one
+        for word, text, b in zip(words, texts, self.encode_b([text[1:] for text in texts]), strict=True):
+            a, b = self.encode_a(text), b or [self.space_b]
+            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+            whole = b"".join(parts_a) == word == b"".join(parts_b)
+            self.known[word] = (a, list(map(len, parts_a)), b, list(map(len, parts_b))) if whole else ((), (), (), ())
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[pd.DataFrame]:
         """Tokens of all texts, A and B: doc (position of the text), id, start and end. Each text opens with a space."""
@@ -72,21 +73,19 @@ class BothTokenizers:
         words = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
-        found = []
-        for word in words.dictionary.to_pylist():
-            if word not in self.known:
-                if len(self.known) >= KNOWN_WORDS:
-                    self.known.clear()
-                self.known[word] = self._word(word)
-            found.append(self.known[word])
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) + len(distinct) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn([word for word in distinct if word not in self.known])
+        found = [self.known[word] for word in distinct]
         which = words.indices.to_numpy()
         docs = np.searchsorted(offsets, cuts[:-1], "right") - 1
         spoilt = np.zeros(len(offsets), bool)
-        spoilt[docs[np.array([not w[0] for w in found], bool)[which]]] = True
+        spoilt[docs[np.array([not word[0] for word in found], bool)[which]]] = True
         sides = []
         for side in (0, 2):
-            sizes = np.array([len(w[side]) for w in found], np.int64)
-            flat = [np.fromiter(chain.from_iterable(w[side + i] for w in found), np.int64, int(sizes.sum())) for i in (0, 1)]
+            sizes = np.array([len(word[side]) for word in found], np.int64)
+            flat = [np.fromiter(chain.from_iterable([word[side + i] for word in found]), np.int64, int(sizes.sum())) for i in (0, 1)]
             counts = sizes[which]
             at = np.arange(counts.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - (np.cumsum(counts) - counts), counts)
             keep = ~spoilt[doc := np.repeat(docs, counts)]

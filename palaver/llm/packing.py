@@ -175,7 +175,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part = word_tokenizer(tokenizer).encode, TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for rows, data, offsets in text_chunks(batches, limit=1 << 20):
+        for rows, data, offsets in text_chunks(batches, limit=1 << 22):
             ids, starts = encode(data, offsets)
             out: list[tuple] = []
             for doc_id, a, b in zip(rows.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 # How the tokenizer cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct words whose ids a task remembers (about 30 MB).
-KNOWN_WORDS = 120_000
+# Distinct words whose ids a task remembers (about 100 MB).
+KNOWN_WORDS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -68,13 +68,15 @@ class WordTokenizer:
         words = pa.Array.from_buffers(
             pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(data)]
         ).dictionary_encode()
+        whole = data.tobytes()
+        new = self._ids if any(s in whole for s in self.special) else lambda word: self.fast.encode_ordinary(word.decode())
         ids = []
         for word in words.dictionary.to_pylist():
             found = self.known.get(word)
             if found is None:
                 if len(self.known) >= KNOWN_WORDS:
                     self.known.clear()
-                found = self.known[word] = self._ids(word)
+                found = self.known[word] = new(word)
             ids.append(found)
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
