@@ -10,9 +10,9 @@ together, a group ends: the smallest stretch that both cut at its ends.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from palaver.llm.batches import text_chunks
 from palaver.llm.packing import tokenizer_file
-from palaver.llm.tokens import KNOWN_WORDS, byte_letters, word_cuts, word_tokenizer
+from palaver.llm.tokens import KNOWN_WORDS, word_cuts, word_tokenizer
 from palaver.sources.tables import read_table, stored
 
 # Pairs of ids whose counts are sent to every executor at a time, about 100 MB.
@@ -41,10 +41,12 @@ class BothTokenizers:
     """
 
     def __init__(self, byte_level: str, pieces: str):
-        letters = byte_letters()
         first = word_tokenizer(byte_level)
         self.encode_a = first.fast.encode_ordinary
-        self.bytes_a = {i: bytes(letters[c] for c in t) for t, i in first.full.get_vocab(with_added_tokens=False).items() if all(c in letters for c in t)}
+        vocabulary = first.full.get_vocab(with_added_tokens=False)
+        # every byte of a text is one letter of a token
+        self.lengths_a = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths_a[list(vocabulary.values())] = [len(token) for token in vocabulary]
         model = SentencePieceProcessor(model_file=pieces)
         self.encode_b = lambda texts: model.encode(texts, num_threads=1)
         self.space_b = model.piece_to_id("▁")
@@ -52,20 +54,22 @@ class BothTokenizers:
             bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
         ]
+        self.lengths_b = np.array([len(piece) for piece in self.bytes_b])
         # every id as text, followed by a comma or by the mark that ends its side of a group
         written = lambda ids, mark: np.array([b"%d" % i + end for i in range(ids) for end in (b",", mark)], object)
-        self.names_a, self.names_b = written(max(self.bytes_a) + 1, b"|"), written(len(self.bytes_b), b";")
+        self.names_a, self.names_b = written(len(self.lengths_a), b"|"), written(len(self.bytes_b), b";")
         self.known: dict[bytes, tuple] = {}
 
     def _learn(self, words: list[bytes]) -> None:
-        """Remember (ids, lengths) of A and of B, with no ids where one of them does not give back the word."""
+        """Remember the ids of A and B as bytes, with none where the pieces of B do not give back the word."""
         texts = [word.decode() for word in words]
         # the model puts a space before a text, but not before an empty one
         for word, text, b in zip(words, texts, self.encode_b([text[1:] for text in texts]), strict=True):
-            a, b = self.encode_a(text), b or [self.space_b]
-            parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-            whole = b"".join(parts_a) == word == b"".join(parts_b)
-            self.known[word] = (a, list(map(len, parts_a)), b, list(map(len, parts_b))) if whole else ((), (), (), ())
+            b = b or [self.space_b]
+            if b"".join([self.bytes_b[i] for i in b]) == word:
+                self.known[word] = array("I", self.encode_a(text)).tobytes(), array("I", b).tobytes()
+            else:
+                self.known[word] = b"", b""
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[pd.DataFrame]:
         """Tokens of all texts, A and B: doc (position of the text), id, start and end. Each text opens with a space."""
@@ -83,17 +87,20 @@ class BothTokenizers:
         spoilt = np.zeros(len(offsets), bool)
         spoilt[docs[np.array([not word[0] for word in found], bool)[which]]] = True
         sides = []
-        for side in (0, 2):
-            sizes = np.array([len(word[side]) for word in found], np.int64)
-            flat = [np.fromiter(chain.from_iterable([word[side + i] for word in found]), np.int64, int(sizes.sum())) for i in (0, 1)]
+        for side, table in enumerate((self.lengths_a, self.lengths_b)):
+            sizes = np.fromiter([len(word[side]) for word in found], np.int64, len(found)) // 4
+            flat = np.frombuffer(b"".join([word[side] for word in found]), np.uint32)
             counts = sizes[which]
             at = np.arange(counts.sum()) + np.repeat((np.cumsum(sizes) - sizes)[which] - (np.cumsum(counts) - counts), counts)
-            keep = ~spoilt[doc := np.repeat(docs, counts)]
-            doc, ids, lengths = doc[keep], flat[0][at][keep], flat[1][at][keep]
+            doc, ids = np.repeat(docs, counts), flat[at].astype(np.int64)
+            if spoilt.any():
+                keep = ~spoilt[doc]
+                doc, ids = doc[keep], ids[keep]
+            lengths = table[ids]
             # texts without tokens leave gaps, so tokens are placed from the start of their text
-            ends = np.cumsum(lengths)
-            first = np.searchsorted(doc, doc)
-            ends += offsets[doc] - (ends - lengths)[first]
+            ends, first = np.cumsum(lengths), np.searchsorted(doc, np.arange(len(offsets)))
+            before = np.concatenate(([0], ends))[first]
+            ends += (offsets - before)[doc]
             sides.append(pd.DataFrame({"doc": doc, "id": ids, "start": ends - lengths, "end": ends}))
         return sides
 
@@ -144,7 +151,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = both_tokenizers(byte_level, pieces)
-        for rows, data, offsets in text_chunks(batches):
+        for rows, data, offsets in text_chunks(batches, limit=1 << 20):
             n = len(offsets) - 1
             a, b = both.encode(data, offsets)
             in_a, in_b = covering(a, b)

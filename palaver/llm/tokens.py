@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 # How the tokenizer cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct words whose ids a task remembers (about 100 MB).
-KNOWN_WORDS = 400_000
+# Distinct words whose ids a task remembers (about 60 MB).
+KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -53,7 +53,8 @@ class WordTokenizer:
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
         self.fast = tiktoken.Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.special = [s.encode() for s in special]
-        self.known: dict[bytes, list[int]] = {}
+        # ids as bytes, which are quick to put together
+        self.known: dict[bytes, bytes] = {}
 
     def _ids(self, word: bytes) -> list[int]:
         if any(s in word for s in self.special):
@@ -76,10 +77,10 @@ class WordTokenizer:
             if found is None:
                 if len(self.known) >= KNOWN_WORDS:
                     self.known.clear()
-                found = self.known[word] = new(word)
+                found = self.known[word] = array("I", new(word)).tobytes()
             ids.append(found)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         which = words.indices.to_numpy()
         counts = lengths[which]
         ends = np.concatenate(([0], np.cumsum(counts)))
