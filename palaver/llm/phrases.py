@@ -12,45 +12,115 @@ passage. Such edges are joined into paths, which shows how long the passage is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from palaver.functions.ranking import top_k
+from palaver.llm.batches import text_chunks
 from palaver.sources.tables import read_table, stored
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# This many frequent words travel as two bytes each, which start no character.
+SHORT_WORDS = 1 << 13
 
+WHITE, BREAK = 1, 2
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(b" \t")] = WHITE
+_KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[ord("A") : ord("Z") + 1] += 32
 
-def word_sequences(docs: DataFrame, longest: int) -> DataFrame:
-    """One row per word: lang and the up to ``longest`` words from it on, w0, w1, ..., null behind the piece's end.
+
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words of texts (see text_chunks), the text of each and the piece of each.
 
     A piece ends at ``.,;:!?`` or a line end, a word at a space or tab; A-Z are lower-cased.
     """
-    text = F.translate(F.col("text").cast("string"), UPPER, LOWER)
-    pieces = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.explode(F.split(text, r"[.,;:!?\n-\r]")).alias("piece"))
-    words = pieces.select("lang", F.split(F.trim("piece", F.lit(" \t")), "[ \t]+").alias("words")).where("words[0] != ''")
-    from_here = F.arrays_zip("words", *[F.slice("words", i + 1, F.size("words")).alias(f"w{i}") for i in range(1, longest)])
-    each = words.select("lang", F.explode(from_here).alias("here"))
-    return each.select("lang", F.col("here.words").alias("w0"), *[f"here.w{i}" for i in range(1, longest)])
+    kinds = _KINDS[data]
+    inside = kinds == 0
+    starts = inside.copy()
+    starts[1:] &= ~inside[:-1]
+    borders = offsets[:-1][offsets[:-1] < len(data)]
+    starts[borders] = inside[borders]
+    starts = np.flatnonzero(starts)
+    ends = np.append((np.cumsum(inside) - 1)[starts], inside.sum())
+    letters = _LOWER[data[inside]]
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
+    doc = np.searchsorted(offsets, starts, "right") - 1
+    return words.cast(pa.binary()).dictionary_encode(), doc, np.cumsum(kinds == BREAK)[starts] + doc
+
+
+def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
+    """The ``most`` most frequent words of all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, offsets in text_chunks(batches, limit=1 << 22):
+            words = words_of(data, offsets)[0]
+            yield pa.record_batch([words.dictionary, pa.array(np.bincount(words.indices, minlength=len(words.dictionary)))], ["word", "n"])
+
+    words = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, n long")
+    best = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    return [bytes(r["word"]) for r in best.collect()]
 
 
-def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
+def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) -> DataFrame:
+    """The up to ``longest`` words from each word on, counted within a few megabytes of text.
+
+    Columns: lang, w0, w1, ... (null behind the piece's end; words in ``codes`` are replaced), n.
+    """
+    names = [f"w{i}" for i in range(longest)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches, limit=1 << 22):
+            words, doc, piece = words_of(data, offsets)
+            columns = {"lang": rows.column(0).dictionary_encode().indices.take(pa.array(doc)), "w0": words.indices}
+            for i in range(1, min(longest, len(doc) + 1)):
+                behind = np.append(piece[i:] != piece[:-i], np.ones(i, bool))
+                columns[f"w{i}"] = pa.array(np.roll(words.indices, -i), mask=behind)
+            for name in names[len(columns) - 1 :]:
+                columns[name] = pa.nulls(len(doc), pa.int32())
+            counted = pa.table(columns).group_by(["lang", *names]).aggregate([([], "count_all")]).combine_chunks()
+            spelled = pa.array([codes.get(word, word) for word in words.dictionary.to_pylist()], pa.binary())
+            langs = rows.column(0).dictionary_encode().dictionary
+            for part in counted.to_batches(max_chunksize=1 << 16):
+                yield pa.record_batch(
+                    [langs.take(part["lang"]), *[spelled.take(part[name]) for name in names], part["count_all"]], ["lang", *names, "n"]
+                )
+
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
+    schema = "lang string, " + ", ".join(f"{name} binary" for name in names) + ", n long"
+    return docs.select(lang, F.col("text").cast("string").alias("text")).mapInArrow(count, schema)
+
+
+def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int = SHORT_WORDS) -> DataFrame:
     """How often each phrase of up to ``longest`` words occurs, if at least ``least`` times.
 
     Columns: lang, phrase, words, n. The count of all words of a language stands
-    beside them, with 0 words.
+    beside them, with 0 words. Edges move once, to where their first node is counted.
     """
+    book = frequent_words(docs, short_words)
+    codes = {word: bytes([0x80 | i >> 7, 0x80 | i & 0x7F]) for i, word in enumerate(book)}
+    spelling = {code: word for word, code in codes.items()}
     words = [f"w{i}" for i in range(longest)]
-    flow = word_sequences(docs, longest).groupBy("lang", *words).agg(F.count(F.lit(1)).alias("n"))
+    flow = word_sequences(docs, longest, codes).repartition("lang", *words[: longest - 1])
     levels = []
     for length in range(longest, -1, -1):
-        if length < longest:
-            flow = flow.groupBy("lang", *words[:length]).agg(F.sum("n").alias("n"))
-        whole = flow.where((F.col("n") >= least) & F.col(words[length - 1]).isNotNull()) if length else flow
-        levels.append(whole.select("lang", F.concat_ws(" ", *words[:length]).alias("phrase"), F.lit(length).alias("words"), "n"))
-    return stored(reduce(DataFrame.unionByName, levels), "phrase-counts")
+        flow = flow.groupBy("lang", *words[:length]).agg(F.sum("n").alias("n"))
+        # the end of a piece is no word, but its flow belongs to the nodes before it
+        whole = flow.where(F.when(F.col(words[length - 1]).isNotNull(), F.col("n")) >= least) if length else flow
+        levels.append(whole.select("lang", F.array(*words[:length]).cast("array<binary>").alias("parts"), F.lit(length).alias("words"), "n"))
+
+    @F.pandas_udf("string")
+    def spell(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda phrase: b" ".join(spelling.get(word, word) for word in phrase).decode())
+
+    counts = reduce(DataFrame.unionByName, levels)
+    return stored(counts.select("lang", spell("parts").alias("phrase"), "words", "n"), "phrase-counts")
 
 
 def _part(words: Column) -> Column:

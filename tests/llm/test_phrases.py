@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
+from palaver.llm import phrases
 from palaver.llm.phrases import collocations
 
 
@@ -35,7 +38,9 @@ def got(df):
     return sorted((r.lang, r["rank"], r.phrase, r.a, r.l, r.r, r.n, r.score) for r in df.collect())
 
 
-def test_equals_counts_in_plain_loops(spark):
+@pytest.mark.parametrize("short_words", [5, 1 << 13])
+def test_equals_counts_in_plain_loops(spark, monkeypatch, short_words):
+    monkeypatch.setattr(phrases.phrase_counts, "__defaults__", (short_words,))
     rng = random.Random(3)
     words = ["New", "york", "City", "of", "the", "é", "ÉCOLE", "a", "😀", "x"]
     gaps = [" ", " ", " ", "  ", "\t", ", ", ".", "\n", "\r\n", " ; "]
