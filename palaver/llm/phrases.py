@@ -18,6 +18,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,30 +72,29 @@ def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
 def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) -> DataFrame:
     """The up to ``longest`` words from each word on, counted within a few megabytes of text.
 
-    Columns: lang, w0, w1, ... (null behind the piece's end; words in ``codes`` are replaced), n.
+    Columns: sequence and n. A sequence is one value, as small rows keep the shuffle small:
+    its words (those in ``codes`` replaced) and a space behind each, a line feed, and the
+    language. Behind a piece's end there are fewer words.
     """
     names = [f"w{i}" for i in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches, limit=1 << 22):
+        for rows, data, offsets in text_chunks(batches, limit=1 << 23):
             words, doc, piece = words_of(data, offsets)
-            columns = {"lang": rows.column(0).dictionary_encode().indices.take(pa.array(doc)), "w0": words.indices}
-            for i in range(1, min(longest, len(doc) + 1)):
-                behind = np.append(piece[i:] != piece[:-i], np.ones(i, bool))
+            langs = rows.column(0).cast(pa.binary()).dictionary_encode()
+            columns = {"lang": langs.indices.take(pa.array(doc)), "w0": words.indices}
+            for i in range(1, longest):
+                behind = np.append(piece[i:] != piece[:-i], np.ones(min(i, len(doc)), bool))
                 columns[f"w{i}"] = pa.array(np.roll(words.indices, -i), mask=behind)
-            for name in names[len(columns) - 1 :]:
-                columns[name] = pa.nulls(len(doc), pa.int32())
             counted = pa.table(columns).group_by(["lang", *names]).aggregate([([], "count_all")]).combine_chunks()
-            spelled = pa.array([codes.get(word, word) for word in words.dictionary.to_pylist()], pa.binary())
-            langs = rows.column(0).dictionary_encode().dictionary
+            spelled = pa.array([codes.get(word, word) + b" " for word in words.dictionary.to_pylist()], pa.binary())
+            behind = pc.binary_join_element_wise(b"\n", langs.dictionary, b"")
             for part in counted.to_batches(max_chunksize=1 << 16):
-                yield pa.record_batch(
-                    [langs.take(part["lang"]), *[spelled.take(part[name]) for name in names], part["count_all"]], ["lang", *names, "n"]
-                )
+                parts = [pc.fill_null(spelled.take(part[name]), b"") for name in names]
+                yield pa.record_batch([pc.binary_join_element_wise(*parts, behind.take(part["lang"]), b""), part["count_all"]], ["sequence", "n"])
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    schema = "lang string, " + ", ".join(f"{name} binary" for name in names) + ", n long"
-    return docs.select(lang, F.col("text").cast("string").alias("text")).mapInArrow(count, schema)
+    return docs.select(lang, F.col("text").cast("string").alias("text")).mapInArrow(count, "sequence binary, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int = SHORT_WORDS) -> DataFrame:
@@ -106,21 +106,35 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int =
     book = frequent_words(docs, short_words)
     codes = {word: bytes([0x80 | i >> 7, 0x80 | i & 0x7F]) for i, word in enumerate(book)}
     spelling = {code: word for word, code in codes.items()}
-    words = [f"w{i}" for i in range(longest)]
-    flow = word_sequences(docs, longest, codes).repartition("lang", *words[: longest - 1])
-    levels = []
-    for length in range(longest, -1, -1):
-        flow = flow.groupBy("lang", *words[:length]).agg(F.sum("n").alias("n"))
-        # the end of a piece is no word, but its flow belongs to the nodes before it
-        whole = flow.where(F.when(F.col(words[length - 1]).isNotNull(), F.col("n")) >= least) if length else flow
-        levels.append(whole.select("lang", F.array(*words[:length]).cast("array<binary>").alias("parts"), F.lit(length).alias("words"), "n"))
 
-    @F.pandas_udf("string")
-    def spell(parts: pd.Series) -> pd.Series:
-        return parts.map(lambda phrase: b" ".join(spelling.get(word, word) for word in phrase).decode())
+    def start(length: int) -> Column:
+        """The first words of a sequence, with its language."""
+        words = F.substring_index("sequence", " ", length) if length else F.lit("")
+        return F.concat(words, F.lit("\n"), F.substring_index("sequence", "\n", -1))
 
-    counts = reduce(DataFrame.unionByName, levels)
-    return stored(counts.select("lang", spell("parts").alias("phrase"), "words", "n"), "phrase-counts")
+    edges = word_sequences(docs, longest, codes).select(F.col("sequence").cast("string").alias("sequence"), "n")
+    edges = edges.repartition(start(longest - 1)).select(start(longest - 1).alias("node"), "sequence", "n")
+    flow = edges.groupBy("node", "sequence").agg(F.sum("n").alias("n"))
+    levels = []
+    for length in range(longest, -1, -1):
+        if length == longest - 1:
+            flow = flow.groupBy("node").agg(F.sum("n").alias("n")).withColumnRenamed("node", "sequence")
+        elif length < longest:
+            flow = flow.groupBy(start(length).alias("sequence")).agg(F.sum("n").alias("n"))
+        levels.append(flow.where((F.col("n") >= least) | F.lit(length == 0)).select("sequence", F.lit(length).alias("words"), "n"))
+
+    @F.pandas_udf("lang string, phrase string, found int")
+    def spell(sequences: pd.Series) -> pd.DataFrame:
+        rows = []
+        for sequence in sequences:
+            words, _, lang = sequence.partition(b"\n")
+            found = words.split()
+            rows.append((lang.decode(), b" ".join(spelling.get(word, word) for word in found).decode(), len(found)))
+        return pd.DataFrame(rows, columns=["lang", "phrase", "found"])
+
+    counts = reduce(DataFrame.unionByName, levels).select(spell(F.col("sequence").cast("binary")).alias("s"), "words", "n")
+    # the end of a piece is no word, but its flow belongs to the nodes before it
+    return stored(counts.where("s.found = words").select("s.lang", "s.phrase", "words", "n"), "phrase-counts")
 
 
 def _part(words: Column) -> Column:
