@@ -72,9 +72,10 @@ def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
 def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) -> DataFrame:
     """The up to ``longest`` words from each word on, counted within a few megabytes of text.
 
-    Columns: sequence and n. A sequence is one value, as small rows keep the shuffle small:
-    its words (those in ``codes`` replaced) and a space behind each, a line feed, and the
-    language. Behind a piece's end there are fewer words.
+    Columns: node, last and n. Small rows keep the shuffle small, so a node is one value:
+    its words (those in ``codes`` replaced) with a space behind each, a line feed, and
+    the language. ``last`` is the last of ``longest`` words; it and words of the node are
+    missing behind a piece's end.
     """
     names = [f"w{i}" for i in range(longest)]
 
@@ -90,11 +91,12 @@ def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) ->
             spelled = pa.array([codes.get(word, word) + b" " for word in words.dictionary.to_pylist()], pa.binary())
             behind = pc.binary_join_element_wise(b"\n", langs.dictionary, b"")
             for part in counted.to_batches(max_chunksize=1 << 16):
-                parts = [pc.fill_null(spelled.take(part[name]), b"") for name in names]
-                yield pa.record_batch([pc.binary_join_element_wise(*parts, behind.take(part["lang"]), b""), part["count_all"]], ["sequence", "n"])
+                *first, last = [pc.fill_null(spelled.take(part[name]), b"") for name in names]
+                node = pc.binary_join_element_wise(*first, behind.take(part["lang"]), b"")
+                yield pa.record_batch([node, last, part["count_all"]], ["node", "last", "n"])
 
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")
-    return docs.select(lang, F.col("text").cast("string").alias("text")).mapInArrow(count, "sequence binary, n long")
+    return docs.select(lang, F.col("text").cast("string").alias("text")).mapInArrow(count, "node binary, last binary, n long")
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int = SHORT_WORDS) -> DataFrame:
@@ -107,32 +109,26 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int =
     codes = {word: bytes([0x80 | i >> 7, 0x80 | i & 0x7F]) for i, word in enumerate(book)}
     spelling = {code: word for word, code in codes.items()}
 
-    def start(length: int) -> Column:
-        """The first words of a sequence, with its language."""
-        words = F.substring_index("sequence", " ", length) if length else F.lit("")
-        return F.concat(words, F.lit("\n"), F.substring_index("sequence", "\n", -1))
-
-    edges = word_sequences(docs, longest, codes).select(F.col("sequence").cast("string").alias("sequence"), "n")
-    edges = edges.repartition(start(longest - 1)).select(start(longest - 1).alias("node"), "sequence", "n")
-    flow = edges.groupBy("node", "sequence").agg(F.sum("n").alias("n"))
-    levels = []
-    for length in range(longest, -1, -1):
-        if length == longest - 1:
-            flow = flow.groupBy("node").agg(F.sum("n").alias("n")).withColumnRenamed("node", "sequence")
-        elif length < longest:
-            flow = flow.groupBy(start(length).alias("sequence")).agg(F.sum("n").alias("n"))
-        levels.append(flow.where((F.col("n") >= least) | F.lit(length == 0)).select("sequence", F.lit(length).alias("words"), "n"))
+    flow = word_sequences(docs, longest, codes).select(F.col("node").cast("string"), F.col("last").cast("string"), "n")
+    flow = flow.repartition("node").groupBy("node", "last").agg(F.sum("n").alias("n"))
+    levels = [flow.where(F.col("n") >= least).select("node", "last", F.lit(longest).alias("words"), "n")]
+    for length in range(longest - 1, -1, -1):
+        if length < longest - 1:
+            words = F.substring_index("node", " ", length) if length else F.lit("")
+            flow = flow.select(F.concat(words, F.lit("\n"), F.substring_index("node", "\n", -1)).alias("node"), "n")
+        flow = flow.groupBy("node").agg(F.sum("n").alias("n"))
+        levels.append(flow.where(F.col("n") >= (least if length else 0)).select("node", F.lit("").alias("last"), F.lit(length).alias("words"), "n"))
 
     @F.pandas_udf("lang string, phrase string, found int")
-    def spell(sequences: pd.Series) -> pd.DataFrame:
+    def spell(nodes: pd.Series, lasts: pd.Series) -> pd.DataFrame:
         rows = []
-        for sequence in sequences:
-            words, _, lang = sequence.partition(b"\n")
-            found = words.split()
+        for node, last in zip(nodes, lasts, strict=True):
+            words, _, lang = node.partition(b"\n")
+            found = [*words.split(), *last.split()]
             rows.append((lang.decode(), b" ".join(spelling.get(word, word) for word in found).decode(), len(found)))
         return pd.DataFrame(rows, columns=["lang", "phrase", "found"])
 
-    counts = reduce(DataFrame.unionByName, levels).select(spell(F.col("sequence").cast("binary")).alias("s"), "words", "n")
+    counts = reduce(DataFrame.unionByName, levels).select(spell(F.col("node").cast("binary"), F.col("last").cast("binary")).alias("s"), "words", "n")
     # the end of a piece is no word, but its flow belongs to the nodes before it
     return stored(counts.where("s.found = words").select("s.lang", "s.phrase", "words", "n"), "phrase-counts")
 
