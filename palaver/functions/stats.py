@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "median", weight: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group: the middle value, or the mean of
     the two middle values for an even count.
 
     The values are first reduced to a histogram (group, value, count) with a
     partial aggregate, so a group with a billion rows costs one row per
     distinct value; the middle positions are then found by a running count
-    over the histogram. Columns: keys, out.
+    over the histogram. ``weight`` tells how often a row counts. Columns: keys, out.
     """
     keys = list(keys)
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__c"))
+    hist = df.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("__c"))
     w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     g = Window.partitionBy(*keys)
     h = (

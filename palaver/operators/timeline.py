@@ -117,10 +117,10 @@ def reply_transitions(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) ->
     )
 
 
-def reply_gaps(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) -> DataFrame:
-    """Minutes between a message and the other sender's message it follows.
+def timed_replies(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) -> DataFrame:
+    """Written messages that directly follow another sender's, both with a clock time and in order.
 
-    Columns: chat_id, sender, n_replies, median_gap_min, max_gap_min.
+    Columns: chat_id, sender, msg_date, gap (minutes since the message before).
     """
     timed = _timed(messages.select("chat_id", "msg_no", "sender", "kind", "time_raw", "msg_date"))
     seq = _written_sequence(timed, block_size, ["sender", "msg_ts"])
@@ -130,7 +130,17 @@ def reply_gaps(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) -> DataFra
         & F.col("msg_ts").isNotNull()
         & F.col("prev_msg_ts").isNotNull()
         & (F.col("msg_ts") >= F.col("prev_msg_ts"))
-    ).withColumn("gap", F.timestamp_diff("SECOND", F.col("prev_msg_ts"), F.col("msg_ts")) / 60.0)
+    )
+    gap = F.timestamp_diff("SECOND", F.col("prev_msg_ts"), F.col("msg_ts")) / 60.0
+    return replies.select("chat_id", "sender", "msg_date", gap.alias("gap"))
+
+
+def reply_gaps(messages: DataFrame, block_size: int = SEQUENCE_BLOCK) -> DataFrame:
+    """Minutes between a message and the other sender's message it follows.
+
+    Columns: chat_id, sender, n_replies, median_gap_min, max_gap_min.
+    """
+    replies = timed_replies(messages, block_size)
     agg = replies.groupBy("chat_id", "sender").agg(
         F.count(F.lit(1)).alias("n_replies"), F.max("gap").alias("max_gap_min")
     )

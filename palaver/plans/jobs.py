@@ -13,12 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from palaver.operators import catalog, counts, feed, ingest, models, sentiment, sketches, spans, timeline, tokens
+from palaver.operators import catalog, counts, feed, influence, ingest, keywords, models, mood, sentiment, sketches, spans, timeline, tokens
 from palaver.plans import pipeline, report
 from palaver.plans import stats as chat_stats_plan
 from palaver.sources import report as report_sink
 from palaver.sources.lexicon import load_lexicon, words_of
-from palaver.sources.tables import job_dir, read_table
+from palaver.sources.tables import job_dir, read_table, stored
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,6 +254,11 @@ def reply_gaps(spark, folder):
     return timeline.reply_gaps(stored_messages(spark, folder, "reply_gaps"))
 
 
+def reply_influence(spark, folder):
+    messages = stored(messages_of(spark, folder).select("chat_id", "msg_no", "sender", "kind"), "senders-in-order")
+    return influence.reply_influence(messages, timeline.reply_transitions(messages))
+
+
 # The second app's feed
 
 
@@ -351,9 +356,19 @@ def merge_reexports(spark, folder):
     return catalog.current_histories(lines_of(spark, folder), files_of(spark, folder))
 
 
+def chat_keywords(spark, folder):
+    return keywords.chat_keywords(merge_reexports(spark, folder))
+
+
 # Sentiment from word lists
 
 
+def chat_mood_daily(spark, folder):
+    columns = ["chat_id", "msg_no", "sender", "kind", "time_raw", "msg_date", "text"]
+    messages = stored(messages_of(spark, folder).select(*columns), "mood-messages")
+    return mood.chat_mood_daily(messages, lexicon_of(spark, folder))
+
+
 def lexicon_sentiment_daily(spark, folder):
     return sentiment.lexicon_sentiment_daily(messages_of(spark, folder), lexicon_of(spark, folder))
 
