@@ -59,6 +59,23 @@ def latest_versions(deduped: DataFrame) -> DataFrame:
     return deduped.groupBy("msg_id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("row")).select("row.*")
 
 
+def label_body_as_of(labels: DataFrame, deduped: DataFrame) -> DataFrame:
+    """Each sentiment label with the text its rater saw.
+
+    The version seen is the highest whose event is not after the label; when events
+    were received does not matter. ``changed_since`` tells whether the newest version
+    has another body, and is null without a version seen. A label meets only the
+    versions of its own message, which are folded to two before the join ends. Adds
+    version, body and changed_since to the columns of ``labels``.
+    """
+    versions = deduped.select(F.col("msg_id").alias("of"), F.col("version").alias("v"), "event_at", F.struct("version", "body").alias("text"))
+    met = labels.join(versions, labels["msg_id"] == versions["of"], "left").groupBy(*labels.columns)
+    seen = F.max_by(F.when(F.col("event_at") <= F.col("labeled_at"), F.col("text")), F.when(F.col("event_at") <= F.col("labeled_at"), F.col("v")))
+    newest = met.agg(seen.alias("seen"), F.max_by("text", "v").alias("newest"))
+    changed = F.when(F.col("seen").isNotNull(), ~F.col("seen.body").eqNullSafe(F.col("newest.body")))
+    return newest.select(*labels.columns, "seen.version", "seen.body", changed.alias("changed_since"))
+
+
 def current_messages(latest: DataFrame) -> DataFrame:
     """Messages that are not deleted, in the current-state shape.
 
@@ -180,6 +197,15 @@ SELECT msg_id, version, op, room_id, sender, sent_at, event_at, received_at, bod
   SELECT *, row_number() OVER (PARTITION BY msg_id, version ORDER BY received_at) AS rn FROM feed_events)
 WHERE rn = 1"""
 
+LABEL_BODY_AS_OF_SQL = f"""WITH v AS ({FEED_DEDUPE_SQL}),
+s AS (SELECT l.msg_id, max(version) AS version
+      FROM feed_labels l JOIN v ON v.msg_id = l.msg_id AND v.event_at <= l.labeled_at GROUP BY l.msg_id),
+n AS (SELECT msg_id, max(version) AS newest FROM v GROUP BY msg_id)
+SELECT l.*, s.version, a.body, CASE WHEN s.version IS NOT NULL THEN a.body IS DISTINCT FROM b.body END AS changed_since
+FROM feed_labels l LEFT JOIN s ON l.msg_id = s.msg_id LEFT JOIN n ON l.msg_id = n.msg_id
+LEFT JOIN v a ON a.msg_id = l.msg_id AND a.version = s.version
+LEFT JOIN v b ON b.msg_id = l.msg_id AND b.version = n.newest"""
+
 _LATEST = f"""
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY version DESC) AS vr FROM ({FEED_DEDUPE_SQL}))

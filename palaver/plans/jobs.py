@@ -12,8 +12,25 @@ so the ingest runs once and each read is a pruned Parquet scan. The tables are `
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from palaver.operators import catalog, counts, feed, influence, ingest, keywords, models, mood, sentiment, sketches, spans, timeline, tokens
+from pyspark.sql import functions as F
+
+from palaver.operators import (
+    catalog,
+    changes,
+    counts,
+    feed,
+    influence,
+    ingest,
+    keywords,
+    models,
+    mood,
+    overlaps,
+    sentiment,
+    sketches,
+    spans,
+    timeline,
+    tokens,
+)
 from palaver.plans import pipeline, report
 from palaver.plans import stats as chat_stats_plan
 from palaver.sources import report as report_sink
@@ -194,6 +211,10 @@ def daily_activity(spark, folder):
     return counts.daily_activity(messages_of(spark, folder))
 
 
+def activity_changes(spark, folder):
+    return changes.activity_changes(daily_activity(spark, folder))
+
+
 def message_count_rollup(spark, folder):
     return counts.message_count_rollup(messages_of(spark, folder))
 
@@ -290,6 +311,10 @@ def feed_attachment_stats(spark, folder):
     return feed.feed_attachment_stats(feed.latest_versions(feed.feed_dedupe(feed_events_of(spark, folder))))
 
 
+def label_body_as_of(spark, folder):
+    return feed.label_body_as_of(read_table(spark, folder, "feed_labels"), feed_dedupe(spark, folder))
+
+
 def feed_late_arrivals(spark, folder):
     return feed.feed_late_arrivals(feed.feed_dedupe(feed_events_of(spark, folder)))
 
@@ -356,6 +381,13 @@ def merge_reexports(spark, folder):
     return catalog.current_histories(lines_of(spark, folder), files_of(spark, folder))
 
 
+def overlapping_conversations(spark, folder, gap_minutes: int = 60):
+    columns = [F.col("source_chat_id").alias("chat_id"), "msg_no", "sender", "time_raw", "msg_date"]
+    messages = stored(merge_reexports(spark, folder).select(*columns), "newest-messages")
+    chats = latest_exports(spark, folder).select("account_id", "title", "chat_id")
+    return overlaps.overlapping_conversations(timeline.conversation_sessions(messages, gap_minutes).join(chats, "chat_id"))
+
+
 def chat_keywords(spark, folder):
     return keywords.chat_keywords(merge_reexports(spark, folder))
 
