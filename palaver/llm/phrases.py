@@ -128,9 +128,11 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int =
             rows.append((lang.decode(), b" ".join(spelling.get(word, word) for word in found).decode(), len(found)))
         return pd.DataFrame(rows, columns=["lang", "phrase", "found"])
 
-    counts = reduce(DataFrame.unionByName, levels).select(spell(F.col("node").cast("binary"), F.col("last").cast("binary")).alias("s"), "words", "n")
+    # stored before it is spelled out, or Spark would spell every sequence before counting
+    counts = stored(reduce(DataFrame.unionByName, levels), "frequent-sequences")
+    spelled = counts.select(spell(F.col("node").cast("binary"), F.col("last").cast("binary")).alias("s"), "words", "n")
     # the end of a piece is no word, but its flow belongs to the nodes before it
-    return stored(counts.where("s.found = words").select("s.lang", "s.phrase", "words", "n"), "phrase-counts")
+    return stored(spelled.where("s.found = words").select("s.lang", "s.phrase", "words", "n"), "phrase-counts")
 
 
 def _part(words: Column) -> Column:
