@@ -57,12 +57,15 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray,
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
-    """The ``most`` most frequent words of all documents."""
+    """About the ``most`` most frequent words of all documents, to be sent as codes. They have no part in any result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_chunks(batches, limit=1 << 22):
             words = words_of(data, offsets)[0]
-            yield pa.record_batch([words.dictionary, pa.array(np.bincount(words.indices, minlength=len(words.dictionary)))], ["word", "n"])
+            counts = np.bincount(words.indices, minlength=len(words.dictionary))
+            # only words that recur within a chunk are worth a code
+            recurring = np.flatnonzero(counts > 4)
+            yield pa.record_batch([words.dictionary.take(pa.array(recurring)), pa.array(counts[recurring])], ["word", "n"])
 
     words = docs.select(F.col("text").cast("string")).mapInArrow(count, "word binary, n long")
     best = words.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
@@ -87,7 +90,9 @@ def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) ->
             for i in range(1, longest):
                 behind = np.append(piece[i:] != piece[:-i], np.ones(min(i, len(doc)), bool))
                 columns[f"w{i}"] = pa.array(np.roll(words.indices, -i), mask=behind)
-            counted = pa.table(columns).group_by(["lang", *names]).aggregate([([], "count_all")]).combine_chunks()
+            counted = pa.table(columns).group_by(["lang", *names]).aggregate([([], "count_all")])
+            # equal nodes side by side compress well
+            counted = counted.sort_by([(name, "ascending") for name in ["lang", *names[:-1]]]).combine_chunks()
             spelled = pa.array([codes.get(word, word) + b" " for word in words.dictionary.to_pylist()], pa.binary())
             behind = pc.binary_join_element_wise(b"\n", langs.dictionary, b"")
             for part in counted.to_batches(max_chunksize=1 << 16):
