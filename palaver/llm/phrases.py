@@ -49,11 +49,12 @@ def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.DictionaryArray,
     borders = offsets[:-1][offsets[:-1] < len(data)]
     starts[borders] = inside[borders]
     starts = np.flatnonzero(starts)
-    ends = np.append((np.cumsum(inside) - 1)[starts], inside.sum())
     letters = _LOWER[data[inside]]
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters)])
+    # the bytes between words are dropped, so a word moves forward by those before it
+    places = np.append(starts - np.searchsorted(np.flatnonzero(~inside), starts), len(letters))
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(places.astype(np.int64)), pa.py_buffer(letters)])
     doc = np.searchsorted(offsets, starts, "right") - 1
-    return words.cast(pa.binary()).dictionary_encode(), doc, np.cumsum(kinds == BREAK)[starts] + doc
+    return words.cast(pa.binary()).dictionary_encode(), doc, np.searchsorted(np.flatnonzero(kinds == BREAK), starts) + doc
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[bytes]:
@@ -83,7 +84,7 @@ def word_sequences(docs: DataFrame, longest: int, codes: dict[bytes, bytes]) ->
     names = [f"w{i}" for i in range(longest)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in text_chunks(batches, limit=1 << 23):
+        for rows, data, offsets in text_chunks(batches, limit=1 << 22):
             words, doc, piece = words_of(data, offsets)
             langs = rows.column(0).cast(pa.binary()).dictionary_encode()
             columns = {"lang": langs.indices.take(pa.array(doc)), "w0": words.indices}
