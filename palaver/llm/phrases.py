@@ -116,8 +116,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int, short_words: int =
     spelling = {code: word for word, code in codes.items()}
 
     flow = word_sequences(docs, longest, codes).select(F.col("node").cast("string"), F.col("last").cast("string"), "n")
-    flow = flow.repartition("node").groupBy("node", "last").agg(F.sum("n").alias("n"))
-    levels = [flow.where(F.col("n") >= least).select("node", "last", F.lit(longest).alias("words"), "n")]
+    flow = flow.repartition("node")
+    edges = flow.groupBy("node", "last").agg(F.sum("n").alias("n"))
+    levels = [edges.where(F.col("n") >= least).select("node", "last", F.lit(longest).alias("words"), "n")]
     for length in range(longest - 1, -1, -1):
         if length < longest - 1:
             words = F.substring_index("node", " ", length) if length else F.lit("")
