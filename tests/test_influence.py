@@ -48,6 +48,8 @@ def test_small_chats(spark):
     transitions = timeline.reply_transitions(messages)
     result = reply_influence(messages, transitions)
     check(result, messages, transitions)
+    # the pair and the star are too large for a task of five rows
+    check(reply_influence(messages, transitions, rows_in_a_task=5), messages, transitions)
     star = {r.sender: r.influence for r in result.where("chat_id = 'star'").collect()}
     assert star["A"] == max(star.values()) and sum(star.values()) == pytest.approx(1)
     assert reply_influence(messages.where("false"), transitions.where("false")).count() == 0
