@@ -9,7 +9,7 @@ maximum or minimum: order-independent and safe to repeat.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from palaver.config import MEDIA_PLACEHOLDER, UNAVAILABLE
@@ -103,6 +103,30 @@ def feed_upsert_messages(events: DataFrame) -> DataFrame:
     return current_messages(latest_versions(feed_dedupe(events)))
 
 
+def post_sessions(posts: DataFrame, gap_hours: float = 6) -> DataFrame:
+    """Posts of a room with no more than ``gap_hours`` between one and the next.
+
+    Posts are first summed over fixed stretches as long as the gap, which no session
+    boundary can cut, so only one row per room and stretch has to be put in order.
+    ``posts`` has room_id, sender and event_at, one row per post. Columns: room_id,
+    session_start, session_end, n_posts, n_senders (distinct, nulls left out).
+    """
+    gap = F.lit(round(gap_hours * 3_600_000_000))
+    at = F.unix_micros("event_at")
+    spans = [F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n")]
+    cells = posts.groupBy("room_id", (at - F.pmod(at, gap)).alias("stretch"), "sender").agg(
+        F.min("event_at").alias("start"), F.max("event_at").alias("end"), F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("room_id").orderBy("stretch")
+    opens = F.unix_micros("start") - F.unix_micros(F.lag("end").over(order)) > gap
+    stretches = cells.groupBy("room_id", "stretch").agg(*spans).withColumn("opens", opens.cast("int"))
+    numbers = stretches.select("room_id", "stretch", F.coalesce(F.sum("opens").over(order), F.lit(0)).alias("session_no"))
+    senders = cells.join(numbers, ["room_id", "stretch"]).groupBy("room_id", "session_no", "sender").agg(*spans)
+    return senders.groupBy("room_id", "session_no").agg(*spans, F.count("sender").alias("n_senders")).select(
+        "room_id", F.col("start").alias("session_start"), F.col("end").alias("session_end"), F.col("n").alias("n_posts"), "n_senders"
+    )
+
+
 def feed_to_messages(current: DataFrame) -> DataFrame:
     """Map current feed messages into the ``messages`` contract.
 

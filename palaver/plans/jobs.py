@@ -349,6 +349,11 @@ def ingest_mixed_exports(spark, folder):
     return pipeline.ingest_mixed_exports(spark, lines_of(spark, folder), files_of(spark, folder), path)
 
 
+def pseudonymise_exports(spark, folder, salt: str = "salt"):
+    path = job_dir(spark, "pseudonymise_exports", folder)
+    return pipeline.pseudonymise_exports(spark, lines_of(spark, folder), files_of(spark, folder), path, salt)
+
+
 def analyze_exports(spark, folder):
     out = job_dir(spark, "analyze_exports", folder)
     return pipeline.analyze_exports(

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from palaver.config import DAY_FIRST_DATE_FORMAT, NOTIFICATION_LABEL, SEQUENCE_BLOCK
 from palaver.functions.ordered import block_of
 from palaver.functions.text import drop_leading_bom, is_header_line, parse_export_date
-from palaver.operators import counts, ingest
+from palaver.operators import counts, ingest, privacy
 from palaver.operators.catalog import reduce_reexports, reexport_batch
 from palaver.plans.report import render_report
 from palaver.plans.stats import chat_stats
 from palaver.plans.upsert import merge_into
 from palaver.sources.lexicon import load_lexicon, words_of
 from palaver.sources.report import write_report
+from palaver.sources.tables import stored
 
 MESSAGE_BUCKETS = 64
 
@@ -59,6 +60,19 @@ def ingest_mixed_exports(spark: SparkSession, lines: DataFrame, files: DataFrame
     return spark.read.parquet(path).select(*ingest.MESSAGE_COLUMNS, "layout")
 
 
+def pseudonymise_exports(spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str, salt: str = "salt") -> DataFrame:
+    """Make a copy of all messages that does not show who wrote them.
+
+    Writes ``<out>/messages`` and, to be kept apart, ``<out>/names`` with each sender's
+    pseudonym, replacing an earlier run, and returns the messages. ``salt`` is a secret.
+    """
+    messages = stored(ingest.assemble_mixed_messages(lines, files), "messages-with-names")
+    privacy.participants(messages).write.mode("overwrite").parquet(f"{out_dir}/names")
+    people = spark.read.parquet(f"{out_dir}/names")
+    store_messages(privacy.pseudonymise(messages, people, salt), f"{out_dir}/messages")
+    return read_messages(spark, f"{out_dir}/messages")
+
+
 def validate_exports(
     lines: DataFrame, files: DataFrame, label: str = NOTIFICATION_LABEL, block_size: int = SEQUENCE_BLOCK
 ) -> DataFrame:
@@ -147,10 +161,10 @@ def analyze_exports(
     flagged = words_of(load_lexicon(word_lists), "flagged")
     stats = chat_stats(messages, flagged, label)
     stats.repartition("chat_id").write.mode("overwrite").parquet(f"{out_dir}/stats")
-    stored = spark.read.parquet(f"{out_dir}/stats")
-    report = render_report(stored, counts.list_senders(messages), files, label)
+    saved = spark.read.parquet(f"{out_dir}/stats")
+    report = render_report(saved, counts.list_senders(messages), files, label)
     write_report(report, f"{out_dir}/reports")
-    return stored
+    return saved
 
 
 # DuckDB reference SQL over the views export_lines and export_files.

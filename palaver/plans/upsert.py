@@ -1,6 +1,6 @@
 """Keyed merge into a stored table without a table format that has MERGE.
 
-The table is split into ``bucket`` folders by a hash of its key. A batch
+The table is split into ``bucket`` folders by a hash of its key or by day. A batch
 touches only the buckets of its keys: those buckets are read, combined with
 the batch, reduced to one winner per key and written back with dynamic
 partition overwrite. The merged rows are stored first, so the write
@@ -41,13 +41,16 @@ def merge_into(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
     buckets: int = DEFAULT_BUCKETS,
+    bucket: Column | None = None,
 ) -> None:
     """Merge ``batch`` into the table at ``path``.
 
     ``reduce`` turns the union of stored and new rows of the touched buckets
-    into the rows to keep; it must be idempotent and order-independent.
+    into the rows to keep; it must be idempotent and order-independent. ``bucket``, a
+    whole number that is the same in all rows of a key, takes the place of the hash:
+    with the day of an event, a batch rewrites only the days it reaches.
     """
-    new = batch.withColumn("bucket", key_bucket(keys, buckets))
+    new = batch.withColumn("bucket", key_bucket(keys, buckets) if bucket is None else bucket)
     old = _existing(spark, path)
     if old is not None:
         touched = new.select("bucket").distinct()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from palaver.operators.feed import current_messages, reduce_feed_versions
+from palaver.functions.times import utc_day_number
+from palaver.operators.feed import current_messages, post_sessions, reduce_feed_versions
 from palaver.plans.upsert import merge_into, read_table
 
 
@@ -17,8 +18,11 @@ def _reader(spark: SparkSession, landing: str, schema, max_files_per_trigger: in
 
 
 def merge_feed_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
-    """Merge a batch of feed events into the state table keyed by msg_id."""
-    merge_into(spark, table, batch, ["msg_id"], reduce_feed_versions)
+    """Merge a batch of feed events into the state table keyed by msg_id.
+
+    The table is split by the day a message was sent, which no edit changes.
+    """
+    merge_into(spark, table, batch, ["msg_id"], reduce_feed_versions, bucket=utc_day_number(F.col("sent_at")))
 
 
 def feed_state(spark: SparkSession, table: str) -> DataFrame:
@@ -114,6 +118,37 @@ def stream_windowed_post_counts(
     query.awaitTermination()
 
 
+def stream_post_sessions(
+    spark: SparkSession,
+    landing: str,
+    schema,
+    table: str,
+    checkpoint: str,
+    gap_hours: float = 6,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Conversations of each room, kept right however late a post arrives.
+
+    Every batch is merged into a table of distinct posts beside ``table``, split by the
+    day of the post, so a replayed batch or a second copy changes nothing and only the
+    days reached are rewritten. The sessions are then written anew from that table, in
+    which a late post may have closed the gap between two of them.
+    """
+    posts = f"{table}-posts"
+    day = utc_day_number(F.col("event_at"))
+    query = (
+        _reader(spark, landing, schema, max_files_per_trigger)
+        .where("op = 'post'")
+        .select("msg_id", "version", "room_id", "sender", "event_at")
+        .writeStream.foreachBatch(lambda df, _id: merge_into(spark, posts, df, ["msg_id"], DataFrame.distinct, bucket=day))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    post_sessions(read_table(spark, posts), gap_hours).write.mode("overwrite").parquet(table)
+
+
 # DuckDB reference SQL for the final totals, over the view feed_events.
 
 FEED_STREAM_SENDER_TOTALS_SQL = """
@@ -125,3 +160,18 @@ FROM (SELECT msg_id, version, op, room_id, sender FROM (
   SELECT *, row_number() OVER (PARTITION BY msg_id, version ORDER BY received_at) AS rn FROM feed_events)
   WHERE rn = 1)
 GROUP BY room_id, sender"""
+
+
+FEED_STREAM_SESSIONS_SQL = """
+WITH posts AS (SELECT DISTINCT msg_id, version, room_id, sender, event_at FROM feed_events WHERE op = 'post'),
+starts AS (
+  SELECT *, coalesce(event_at - lag(event_at) OVER w > INTERVAL 6 HOURS, true) AS opens
+  FROM posts WINDOW w AS (PARTITION BY room_id ORDER BY event_at, msg_id, version)
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY room_id ORDER BY event_at, msg_id, version
+    ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM starts
+)
+SELECT room_id, min(event_at) AS session_start, max(event_at) AS session_end, count(*) AS n_posts,
+       count(DISTINCT sender) AS n_senders
+FROM numbered GROUP BY room_id, session_no"""
