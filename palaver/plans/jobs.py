@@ -25,6 +25,7 @@ from palaver.operators import (
     models,
     mood,
     overlaps,
+    repeats,
     sentiment,
     sketches,
     spans,
@@ -397,6 +398,14 @@ def chat_keywords(spark, folder):
     return keywords.chat_keywords(merge_reexports(spark, folder))
 
 
+def frequent_phrases(spark, folder):
+    return repeats.frequent_phrases(merge_reexports(spark, folder))
+
+
+def shared_passages(spark, folder):
+    return repeats.shared_passages(merge_reexports(spark, folder))
+
+
 # Sentiment from word lists
 
 

@@ -14,18 +14,19 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_no`` counts the lines of each file from 1 in file order, even when
     a large file is read in several splits: each split is numbered on its own
-    and offset by the line counts of the splits before it. Line terminators
-    (LF, CRLF, CR) are not part of ``line`` and a byte-order mark opening a
-    file is dropped.
+    and offset by the line counts of the splits before it. Lines end with LF
+    or CRLF, which is not part of ``line``; a CR elsewhere is ordinary text. A
+    byte-order mark opening a file is dropped.
     """
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(path)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.monotonically_increasing_id().alias("pos"),
-            F.col("value").alias("line"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
     numbered = running_sum(raw, ["file_path"], ["block_start", "pos"], F.lit(1), "line_no", F.col("block_start"))

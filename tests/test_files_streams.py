@@ -22,6 +22,7 @@ def test_read_exports_line_endings_and_bom(spark):
     d = tempfile.mkdtemp(prefix="exports-")
     write(f"{d}/lf.txt", "a\nb\n\nc\n".encode())
     write(f"{d}/crlf.txt", "\ufeffa\r\nb\r\n\r\nc\r\n".encode())
+    write(f"{d}/cr.txt", b"one\rtwo\r\r\nend\n")
     write(f"{d}/empty.txt", b"")
     rows = read_exports(spark, d).collect()
     by_file = {}
@@ -29,6 +30,7 @@ def test_read_exports_line_endings_and_bom(spark):
         by_file.setdefault(os.path.basename(r.file_path), []).append((r.line_no, r.line))
     assert sorted(by_file["lf.txt"]) == [(1, "a"), (2, "b"), (3, ""), (4, "c")]
     assert sorted(by_file["crlf.txt"]) == sorted(by_file["lf.txt"])
+    assert sorted(by_file["cr.txt"]) == [(1, "one\rtwo\r"), (2, "end")]
     assert "empty.txt" not in by_file
 
 
