@@ -56,22 +56,26 @@ def test_feed_merge_any_order(spark):
 def test_reexport_history(spark):
     old = ["1/1/16, 9:00 AM - A: one"]
     new = old + ["1/2/16, 9:00 AM - B: two"]
-    lines = lines_df(spark, {"acct1/a.txt": old, "acct1/b.txt": new, "acct1/c.txt": ["1/1/16, 9:00 AM - C: x"], "stray": old})
+    # the newest export of "Gone" holds no message
+    lines = lines_df(spark, {"acct1/d.txt": old, "acct1/e.txt": ["no header"], "acct1/a.txt": old, "acct1/b.txt": new, "acct1/c.txt": ["1/1/16, 9:00 AM - C: x"], "stray": old})
     files = files_df(
         spark,
         [
             ("acct1/a.txt", 1, "Trip", True, None, T(2024, 1, 1), None),
             ("acct1/b.txt", 1, "Trip", True, None, T(2024, 2, 1), None),
             ("acct1/c.txt", 1, "Other", False, None, T(2024, 1, 1), None),
+            ("acct1/d.txt", 1, "Gone", False, None, T(2024, 1, 1), None),
+            ("acct1/e.txt", 1, "Gone", False, None, T(2024, 2, 1), None),
         ],
     )
     m = ingest.assemble_messages(lines, files)
     want = sorted(catalog.merge_reexports(m, files).collect())
     assert {(r.title, r.source_chat_id) for r in want} == {("Trip", "acct1/b.txt"), ("Other", "acct1/c.txt")}
-    for order in (["acct1/a.txt", "acct1/b.txt", "acct1/c.txt"], ["acct1/b.txt", "acct1/c.txt", "acct1/a.txt"]):
+    for order in ("adbec", "becda"):
         table = tempfile.mkdtemp(prefix="history-") + "/t"
-        for chat in order:
-            batch = catalog.reexport_batch(m.where(F.col("chat_id") == chat), files)
+        for name in order:
+            new = F.col("chat_id") == f"acct1/{name}.txt"
+            batch = catalog.reexport_batch(m.where(new), files.where(new))
             merge_into(spark, table, batch, ["account_id", "title"], catalog.reduce_reexports)
-        got = sorted(read_table(spark, table).drop("exported_at").select(*catalog.HISTORY_COLUMNS).collect())
+        got = sorted(catalog.history_messages(read_table(spark, table)).collect())
         assert got == want
