@@ -59,8 +59,8 @@ class RuleTrie:
             node = self.root
             for edge in [*reversed(host.split(".")), *("/" + s for s in segments)]:
                 node = node.setdefault(edge, {})
-            # a path's last piece needs only be the start of the URL's segment
-            node.setdefault("", []).append((start, host + path, verdict))
+            # a path's last piece needs only be the start of the URL's segment; a host label may be empty, but not None
+            node.setdefault(None, []).append((start, host + path, verdict))
 
     def find(self, host: str, path: str) -> tuple[str | None, str | None]:
         """The longest rule that fits and its verdict: the longer host, then the longer path."""
@@ -74,7 +74,7 @@ class RuleTrie:
             depth += 1
             inner = node
             for i, segment in enumerate(segments):
-                for start, rule, verdict in inner.get("", ()):
+                for start, rule, verdict in inner.get(None, ()):
                     if segment.startswith(start):
                         best = max(best, (depth, len(rule), rule, verdict), key=lambda x: x[:2])
                 inner = inner.get("/" + segment)

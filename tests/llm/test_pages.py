@@ -43,6 +43,8 @@ def test_url_rules(pages, monkeypatch, joined):
 
 
 def test_longest_rule_wins():
+    dots = urls.RuleTrie([("block", "org", "")])
+    assert [dots.find(host, "/")[1] for host in ("a..org", ".org", "org.", "")] == ["block", "block", None, None]
     trie = urls.RuleTrie([("block", "a.org", ""), ("allow", "a.org", "/x"), ("block", "a.org", "/x/y/"), ("allow", "b.a.org", "")])
     assert trie.find("a.org", "/xyz") == ("a.org/x", "allow")
     assert trie.find("a.org", "/x/y/z") == ("a.org/x/y/", "block")
