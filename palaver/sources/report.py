@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from palaver.sources.tables import stored
+
 
 def report_key(chat_id) -> F.Column:
     """Short folder-safe id of a chat: the first 20 hex digits of its SHA-256."""
@@ -18,7 +20,7 @@ def write_report(report: DataFrame, path: str, mode: str = "overwrite") -> None:
     back to its chat_id. Rows are clustered by chat and sorted by line_no
     before the write, so each file reads back in report order.
     """
-    keyed = report.withColumn("chat", report_key(F.col("chat_id")))
+    keyed = stored(report.withColumn("chat", report_key(F.col("chat_id"))), "report-lines")
     (
         keyed.repartition("chat")
         .sortWithinPartitions("chat", "line_no")

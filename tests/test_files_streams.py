@@ -9,7 +9,7 @@ from helpers import GOLDEN, GOLDEN_LEXICON, files_df, lines_df, words_df
 from palaver.operators import counts, ingest
 from palaver.plans import pipeline
 from palaver.sources.exports import read_exports
-from palaver.sources.report import read_report
+from palaver.sources.report import read_report, write_report
 from palaver.streaming.exports import read_stream_table, read_streamed_messages, stream_daily_activity, stream_ingest_exports
 
 
@@ -64,6 +64,20 @@ def test_analyze_writes_and_overwrites(spark):
     assert pipeline.read_messages(spark, f"{out}/messages").count() == 10
 
 
+def test_a_report_is_worked_out_once_for_its_files(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(chat):
+        seen.add(1)
+        return chat
+
+    chat = F.udf(counted, "string")(F.concat(F.lit("chat"), F.col("id").cast("string")))
+    report = spark.range(5).select(chat.alias("chat_id"), F.lit(1).alias("line_no"), F.lit("ALL STATS").alias("line"))
+    out = tempfile.mkdtemp(prefix="report-")
+    write_report(report, out)
+    assert seen.value == 5 and read_report(spark, out).count() == 5
+
+
 def test_quarantine_and_validation(spark):
     chats = {"good": ["pre", "1/1/16, 9:00 AM - A: x", "2/30/16, 9:00 AM - A: y", "1/2/16, see you", "cont"], "bad": ["[1/1/16, 9:00:00 AM] A: x"]}
     lines = lines_df(spark, chats)
