@@ -18,6 +18,13 @@ from palaver.operators.feed import FEED_TO_MESSAGES_SQL
 from palaver.operators.ingest import messages_sql, top_sql
 from palaver.operators.tokens import SMILEY_MATCH_SQL, TOKENS_SQL, UTF16_LEN_SQL
 from palaver.sources.lexicon import LOAD_LEXICON_SQL
+from palaver.sources.tables import stored
+
+# Chats of up to this many messages are counted in one task each.
+CHAT_IN_TASK = 1 << 17
+
+# Messages that a task counts, unless a chat has more; few enough to stay in memory.
+MESSAGES_PER_TASK = 1 << 15
 
 STAT_COLUMNS = ["chat_id", "scope", "sender", "stat", "rank", "item", "n", "from_date", "to_date"]
 
@@ -50,102 +57,91 @@ def _items(messages: DataFrame) -> DataFrame:
 
     v is 1 except for 'media', which every message carries with v = 1 for
     the placeholder and 0 otherwise, so senders without media keep a zero.
-    Optional items are null and dropped after the explode, which keeps the
-    whole expansion in generated code. Columns: chat_id, sender, stat, item, v.
+    Long and flagged words are found among the counted words later. Optional
+    items are null and dropped after the explode, which keeps the whole
+    expansion in generated code. Columns: chat_id, sender, stat, item, v.
     """
-    is_media = F.col("text") == F.lit(MEDIA_PLACEHOLDER)
-    per_message = messages.select(
-        "chat_id",
-        "sender",
-        F.explode(
-            F.array(
-                _item("senders", F.col("sender")),
-                _item("media", F.lit(None), is_media.cast("long")),
-                _item("dates", F.col("date_raw")),
-                _item("times", F.col("time_raw")),
-                F.when(~is_media, _item("texts", F.col("text"))),
-            )
-        ).alias("x"),
-    )
-    tok = F.col("token")
-    per_token = (
-        messages.select("chat_id", "sender", F.explode(F.split(F.col("text"), " ", -1)).alias("token"))
-        .where(~tok.isin(*STOP_TOKENS))
-        .select(
-            "chat_id",
-            "sender",
-            F.explode(
-                F.array(
-                    _item("words", tok),
-                    F.when(utf16_length(tok) >= LONG_WORD_MIN_UNITS, _item("long_words", tok)),
-                    F.when(smiley_token(tok, SMILEYS), _item("smileys", F.substring(tok, -1, 1))),
-                )
-            ).alias("x"),
-        )
+    # the whole text comes first, its tokens follow
+    pieces = F.concat(F.array("text"), F.coalesce(F.split("text", " ", -1), F.array().cast("array<string>")))
+    piece = F.col("piece")
+    is_media = piece == F.lit(MEDIA_PLACEHOLDER)
+    of_message = F.array(
+        _item("senders", F.col("sender")),
+        _item("media", F.lit(None), is_media.cast("long")),
+        _item("dates", F.col("date_raw")),
+        _item("times", F.col("time_raw")),
+        F.when(~is_media, _item("texts", piece)),
     )
-    return per_message.unionByName(per_token).where(F.col("x").isNotNull()).select("chat_id", "sender", "x.*")
+    of_token = F.array(_item("words", piece), F.when(smiley_token(piece, SMILEYS), _item("smileys", F.substring(piece, -1, 1))))
+    split = messages.select("chat_id", "sender", "date_raw", "time_raw", F.posexplode(pieces).alias("pos", "piece"))
+    split = split.where((F.col("pos") == 0) | ~piece.isin(*STOP_TOKENS))
+    items = split.select("chat_id", "sender", F.explode(F.when(F.col("pos") == 0, of_message).otherwise(of_token)).alias("x"))
+    return items.where(F.col("x").isNotNull()).select("chat_id", "sender", "x.*")
 
 
 def _limits() -> Column:
     return F.create_map(*[x for stat, (kc, ks) in LIMITS.items() for x in (F.lit(stat), F.lit(kc), F.lit(f"{stat}:s"), F.lit(ks))])
 
 
-def _ranked(counts: DataFrame, keys: list[str], scope: str) -> DataFrame:
-    """Rank every count statistic of a scope in one window.
+def _ranked(messages: DataFrame, listed: DataFrame) -> DataFrame:
+    """The count statistics of both scopes, counted and ranked.
 
     The literal bound (the largest limit) lets Spark cut each partition to at
-    most that many rows per scope and statistic before the shuffle; the
-    per-statistic limit is applied after.
+    most that many rows per scope and statistic before a shuffle; the
+    per-statistic limit is applied after. Where ``messages`` are dealt out by chat,
+    nothing is shuffled.
     """
-    w = Window.partitionBy(*keys, "stat").orderBy(F.desc("n"), F.asc("item"))
+    word = F.col("stat") == "words"
+    counts = _items(messages).groupBy("chat_id", "sender", "stat", "item").agg(F.sum("v").alias("n"))
+    stats = F.array(
+        F.col("stat"),
+        F.when(word & (utf16_length(F.col("item")) >= LONG_WORD_MIN_UNITS), "long_words"),
+        F.when(F.col("word").isNotNull(), "flagged_words"),
+    )
+    counts = counts.join(listed, word & (F.col("item") == F.col("word")), "left")
+    counts = counts.select("chat_id", "sender", F.explode(stats).alias("stat"), "item", "n").where("stat is not null")
+    scopes = F.array(
+        F.struct(F.lit("chat").alias("scope"), F.lit(None).cast("string").alias("sender")),
+        F.struct(F.lit("sender").alias("scope"), F.col("sender").alias("sender")),
+    )
+    keys = ["chat_id", "scope", "sender", "stat"]
+    counts = counts.select("chat_id", F.explode(scopes).alias("s"), "stat", "item", "n").select("chat_id", "s.*", "stat", "item", "n")
+    counts = counts.groupBy(*keys, "item").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*keys).orderBy(F.desc("n"), F.asc("item"))
     largest = max(max(v) for v in LIMITS.values())
-    key = F.col("stat") if scope == "chat" else F.concat(F.col("stat"), F.lit(":s"))
+    key = F.when(F.col("scope") == "chat", F.col("stat")).otherwise(F.concat(F.col("stat"), F.lit(":s")))
     k = F.coalesce(F.element_at(_limits(), key), F.lit(1))
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(largest))
     return ranked.where(F.col("rank") <= k)
 
 
-def _rows(df: DataFrame, scope: str, has_items: bool, n: str = "n") -> DataFrame:
-    sender = F.col("sender") if scope == "sender" else F.lit(None).cast("string")
-    spans = not has_items
-    return df.select(
-        "chat_id",
-        F.lit(scope).alias("scope"),
-        sender.alias("sender"),
-        F.col("stat"),
-        (F.col("rank") if has_items else F.lit(1)).cast("int").alias("rank"),
-        (F.col("item") if has_items else F.lit(None)).cast("string").alias("item"),
-        F.col(n).cast("long").alias("n"),
-        (F.col("from_date") if spans else F.lit(None)).cast("date").alias("from_date"),
-        (F.col("to_date") if spans else F.lit(None)).cast("date").alias("to_date"),
-    )
-
-
 def chat_stats(messages: DataFrame, flagged_words: DataFrame, label: str = NOTIFICATION_LABEL) -> DataFrame:
     """The eleven statistics for every chat (scope 'chat') and every sender
     of it (scope 'sender'), one row per ranked item or value.
 
     All nine count statistics come from one aggregation of (chat, sender,
-    stat, item) pairs; the chat scope sums those, and each scope is ranked
-    by one window. Flagged words are the listed words among the word counts.
+    stat, item) pairs. The messages of an ordinary chat are sent to one task, which
+    counts and ranks them; the counts of a chat of more than CHAT_IN_TASK messages are
+    spread over all tasks. ``messages`` are read several times.
     Columns: chat_id, scope, sender, stat, rank, item, n, from_date, to_date.
     """
-    per_sender = _items(messages).groupBy("chat_id", "sender", "stat", "item").agg(F.sum("v").alias("n"))
     listed = flagged_words.select("word").distinct()
-    is_listed = (F.col("stat") == "words") & (F.col("item") == F.col("word"))
-    stats = F.when(F.col("word").isNotNull(), F.array(F.lit("words"), F.lit("flagged_words"))).otherwise(F.array("stat"))
-    per_sender = per_sender.join(listed, is_listed, "left").select("chat_id", "sender", F.explode(stats).alias("stat"), "item", "n")
-    per_chat = per_sender.groupBy("chat_id", "stat", "item").agg(F.sum("n").alias("n"))
+    sizes = stored(messages.groupBy("chat_id").agg(F.count(F.lit(1)).alias("n")), "chat-sizes")
+    huge = sizes.where(F.col("n") > CHAT_IN_TASK).select("chat_id")
+    tasks = 1 + (sizes.agg(F.sum("n")).first()[0] or 0) // MESSAGES_PER_TASK
+    ordinary = messages.join(F.broadcast(huge), "chat_id", "left_anti").select("chat_id", "sender", "date_raw", "time_raw", "text")
+    parts = [_ranked(ordinary.repartition(tasks, "chat_id"), listed)]
+    if not huge.isEmpty():
+        parts.append(_ranked(messages.join(F.broadcast(huge), "chat_id", "left_semi"), listed))
+    no_date = F.lit(None).cast("date")
+    parts = [p.withColumns({"from_date": no_date, "to_date": no_date}).select(*STAT_COLUMNS) for p in parts]
 
-    parts = [
-        _rows(_ranked(per_chat, ["chat_id"], "chat"), "chat", True),
-        _rows(_ranked(per_sender, ["chat_id", "sender"], "sender"), "sender", True),
-    ]
     chat_dates, sender_dates = scope_dates(messages, label)
     for stat, fn in (("streak", streak_of), ("silence", silence_of)):
         for dates, keys, scope in ((chat_dates, ["chat_id"], "chat"), (sender_dates, ["chat_id", "sender"], "sender")):
-            span = fn(dates, keys).withColumn("stat", F.lit(stat))
-            parts.append(_rows(span, scope, False, n="days"))
+            sender = F.col("sender") if scope == "sender" else F.lit(None).cast("string")
+            span = {"scope": F.lit(scope), "sender": sender, "stat": F.lit(stat), "rank": F.lit(1), "item": F.lit(None).cast("string")}
+            parts.append(fn(dates, keys).withColumns({**span, "n": F.col("days").cast("long")}).select(*STAT_COLUMNS))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

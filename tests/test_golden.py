@@ -112,3 +112,17 @@ def test_report_order(spark, golden):
     notif_block = lines[blocks[3]:]
     assert not any(line.startswith("Longest") for line in notif_block)
     assert [r.line_no for r in report] == list(range(1, len(report) + 1))
+
+
+def test_huge_chats_have_the_same_statistics(spark, golden, monkeypatch):
+    messages, stats = golden
+    monkeypatch.setattr("palaver.plans.stats.CHAT_IN_TASK", 3)
+    flagged = words_of(load_lexicon(words_df(spark, GOLDEN_LEXICON)), "flagged")
+    assert sorted(map(str, chat_stats(messages, flagged).collect())) == sorted(map(str, stats.collect()))
+
+
+def test_messages_without_text_count_for_their_sender(spark, golden):
+    messages, _ = golden
+    flagged = words_df(spark, []).select("word")
+    silent = messages.where("sender = 'Ann'").withColumn("text", F.lit(None).cast("string"))
+    assert ranked(chat_stats(silent, flagged), "senders") == [("Ann", 5)]

@@ -55,3 +55,9 @@ def test_scan_prunes_columns(spark, sf0001):
     df = jobs.media_counts(spark, sf0001)
     text = plan_text(df)
     assert "ReadSchema: struct<chat_id:string,line_no:bigint,line:string>" in text
+
+
+def test_statistics_of_ordinary_chats_are_not_dealt_out_by_item(spark, sf0001):
+    text = plan_text(jobs.chat_stats(spark, sf0001))
+    dealt = [line for line in text.split("\n") if "hashpartitioning(" in line]
+    assert dealt and not any("item" in line.split("hashpartitioning(")[1] for line in dealt)
