@@ -21,7 +21,7 @@ from palaver.sources.lexicon import LOAD_LEXICON_SQL
 from palaver.sources.tables import stored
 
 # Chats of up to this many messages are counted in one task each.
-CHAT_IN_TASK = 1 << 17
+CHAT_IN_TASK = 1 << 16
 
 # Messages that a task counts, unless a chat has more; few enough to stay in memory.
 MESSAGES_PER_TASK = 1 << 15
