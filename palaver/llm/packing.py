@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
@@ -37,6 +37,9 @@ FIT_STEPS = 256
 # Counts of this many (task, length) pairs, about 100 MB, are sent to every executor.
 BROADCAST_COUNTS = 1 << 21
 
+# Bytes of text that a task tokenizes at once. Its arrays take over ten times as much memory.
+TOKENIZED_BYTES = 1 << 20
+
 
 def nonnegative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """x >= 0 that minimizes |ax - b|, by the active-set method of Lawson and Hanson."""
@@ -163,6 +166,13 @@ def plan_sequences(histogram: dict[int, int], capacity: int = SEQUENCE_TOKENS) -
     return plan
 
 
+def tokenized(batches: Iterable[pa.RecordBatch], tokenizer: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches, the ids of their texts one after another, and where each text's ids start."""
+    encode = word_tokenizer(tokenizer).encode
+    for rows, data, offsets in text_chunks(batches, limit=TOKENIZED_BYTES):
+        yield rows, *encode(data, offsets)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
     """Tokenize documents and cut those longer than a sequence.
 
@@ -173,10 +183,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = word_tokenizer(tokenizer).encode, TaskContext.get().partitionId()
+        part = TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
-        for rows, data, offsets in text_chunks(batches, limit=1 << 22):
-            ids, starts = encode(data, offsets)
+        for rows, ids, starts in tokenized(batches, tokenizer):
             out: list[tuple] = []
             for doc_id, a, b in zip(rows.column(0).to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):
                 whole = np.append(ids[a:b], np.uint32(END_OF_TEXT)).astype("<u4")

@@ -1,6 +1,7 @@
 """Packing: ids against the tokenizer itself, and sequences without gaps."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -36,6 +37,16 @@ def test_word_by_word_ids_equal_the_tokenizer(full):
     assert got == [full.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_tokenizing_a_large_batch_takes_little_memory():
+    batch = pa.record_batch([pa.array(range(2000)), pa.array(["some of the text " * 250] * 2000)], ["doc_id", "text"])
+    packing.word_tokenizer(packing.tokenizer_file())
+    tracemalloc.start()
+    documents = sum(len(starts) - 1 for _, _, starts in packing.tokenized([batch], packing.tokenizer_file()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert documents == 2000 and peak < 50e6, peak
+
+
 def test_pieces_cover_documents_and_sequences_have_no_gaps(documents, full):
     docs = documents((1, None), (2, "word " * 5000), (3, "a b c"), (3, "a b c"), (4, "x"), *((i, "some text " * i) for i in range(10, 60)))
     rows = packing.pack(docs, packing.tokenizer_file(), capacity=256, with_ids=True).collect()
