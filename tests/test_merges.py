@@ -2,11 +2,13 @@
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from helpers import files_df, lines_df
 from palaver.operators import catalog, feed, ingest
+from palaver.plans import history
 from palaver.plans.upsert import merge_into, read_table
 from palaver.streaming.feed import feed_state, merge_feed_batch
 
@@ -79,3 +81,30 @@ def test_reexport_history(spark):
             merge_into(spark, table, batch, ["account_id", "title"], catalog.reduce_reexports)
         got = sorted(catalog.history_messages(read_table(spark, table)).collect())
         assert got == want
+
+
+def test_history_table_is_not_rewritten(spark):
+    first = ["1/1/16, 9:00 AM - A: one"]
+    # the newest export of "Gone" holds no message
+    lines = lines_df(spark, {"a": first, "b": [*first, "1/2/16, 9:00 AM - B: two"], "c": first, "d": first, "e": ["no header"]})
+    files = files_df(
+        spark,
+        [
+            ("a", 1, "Trip", True, None, T(2024, 1, 1), None),
+            ("b", 1, "Trip", True, None, T(2024, 2, 1), None),
+            ("c", 1, "Other", False, None, T(2024, 1, 1), None),
+            ("d", 1, "Gone", False, None, T(2024, 1, 1), None),
+            ("e", 1, "Gone", False, None, T(2024, 2, 1), None),
+        ],
+    )
+    messages = ingest.assemble_messages(lines, files)
+    want = sorted(catalog.merge_reexports(messages, files).collect())
+    for order in (["ad", "be", "c", "a"], ["be", "ca", "d", "be"]):
+        table, before = tempfile.mkdtemp(prefix="history-") + "/t", {}
+        for names in order:
+            history.merge_reexport_batch(spark, table, messages, files.where(F.col("chat_id").isin(*names)))
+            stored = {f: f.stat().st_mtime_ns for f in Path(table).rglob("*.parquet")}
+            assert before.items() <= stored.items()
+            before = stored
+        assert sorted(history.reexport_history(spark, table).collect()) == want
+        assert spark.read.parquet(f"{table}/messages").where("source_chat_id = 'b'").count() == 2
