@@ -1,7 +1,9 @@
 """Ingest export files as they land.
 
-Each landed file holds whole chats (every line of a chat in one file), so a
-micro-batch can be assembled on its own. Every micro-batch is written to its
+A micro-batch is assembled on its own, so it must hold whole chats. A run without
+``max_files_per_trigger`` takes all new files in one micro-batch, and the lines of a
+huge chat may then be spread over many files; with it, each file must hold whole
+chats. Every micro-batch is written to its
 own ``batch_id`` folder with dynamic partition overwrite: a batch replayed
 after a failure rewrites exactly its own output, and the file source's
 checkpoint makes sure each file is taken once.
