@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +75,11 @@ class Run:
 
 @dataclass
 class Plan:
-    """Where the pieces of each length go: slots (length, rank from, first sequence, offset)."""
+    """Where the pieces of each length go: slots (length, rank from, count, first sequence, offset)."""
 
     capacity: int
     sequences: int = 0
-    slots: list[tuple[int, int, int, int]] = field(default_factory=list)
+    slots: list[tuple[int, int, int, int, int]] = field(default_factory=list)
     placed: dict[int, int] = field(default_factory=dict)
 
     def open(self, count: int) -> Run:
@@ -90,7 +89,7 @@ class Plan:
     def put(self, run: Run, length: int) -> None:
         """One more piece of ``length`` into every sequence of the run."""
         rank = self.placed.get(length, 0)
-        self.slots.append((length, rank, run.first, run.used))
+        self.slots.append((length, rank, run.count, run.first, run.used))
         self.placed[length] = rank + run.count
         run.used += length
 
@@ -214,19 +213,23 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, with_
     pieces = stored(token_pieces(docs, tokenizer, capacity, with_ids), "token-pieces")
     counts = stored(pieces.groupBy("part", "length").agg(F.count(F.lit(1)).alias("n")), "piece-counts")
     histogram = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    slots = np.array(sorted(plan_sequences(histogram, capacity).slots), np.int64).reshape(-1, 4)
-    starts = slots[:, 0] * (1 << 48) + slots[:, 1]
-
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(starts, length.to_numpy() * (1 << 48) + rank.to_numpy(), "right") - 1
-        return pd.DataFrame({"sequence_id": slots[at, 2] + rank.to_numpy() - slots[at, 1], "offset": slots[at, 3]})
+    slots = docs.sparkSession.createDataFrame(
+        [(length, rank, rank + count, first, offset) for length, rank, count, first, offset in plan_sequences(histogram, capacity).slots],
+        "length long, rank_from long, rank_to long, first long, offset long",
+    )
 
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     before = F.broadcast(before) if counts.count() <= BROADCAST_COUNTS else before
-    placed = pieces.join(before, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return placed.select(*[c for c in pieces.columns if c not in ("part", "nth")], "place.sequence_id", "place.offset")
+    rank = F.col("before") + F.col("nth")
+    placed = (
+        pieces.join(before, ["part", "length"])
+        .withColumn("rank", rank)
+        .join(F.broadcast(slots), "length")
+        .where("rank >= rank_from and rank < rank_to")
+        .withColumn("sequence_id", F.col("first") + F.col("rank") - F.col("rank_from"))
+    )
+    return placed.select(*[c for c in pieces.columns if c not in ("part", "nth")], "sequence_id", "offset")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 # How the tokenizer cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Distinct words whose ids a task remembers (about 60 MB).
-KNOWN_WORDS = 300_000
+# Distinct words whose ids a task remembers (about 20 MB).
+KNOWN_WORDS = 100_000
 
 
 def byte_letters() -> dict[str, int]:

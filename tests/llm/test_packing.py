@@ -71,6 +71,11 @@ def test_pieces_cover_documents_and_sequences_have_no_gaps(documents, full):
     assert packing.pack(docs.where("false"), packing.tokenizer_file()).count() == 0
 
 
+def test_placing_pieces_starts_no_python_process(documents):
+    packed = packing.pack(documents((1, "a b c"), (2, "d")), packing.tokenizer_file())
+    assert "EvalPython" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plan_places_every_piece_and_wastes_little(seed):
     rng = np.random.default_rng(seed)
