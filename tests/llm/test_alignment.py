@@ -2,12 +2,14 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from palaver.llm.alignment import ID_BITS, align, link_support
+from palaver.llm.alignment import ID_BITS, BothTokenizers, align, link_support
 from palaver.llm.packing import tokenizer_file
 from palaver.llm.tokens import byte_letters
 
@@ -74,3 +76,14 @@ def test_tables_without_tokens(documents):
     for docs in (documents((1, "x")).where("false"), documents((1, None), (None, ""))):
         aligned = align(docs, tokenizer_file(), tokenizer_file(PIECES))
         assert [r.n_a for r in aligned.collect()] == [0] * docs.count() and link_support(aligned).count() == 0
+
+
+def test_many_distinct_words_take_little_memory():
+    both = BothTokenizers(tokenizer_file(), tokenizer_file(PIECES))
+    tracemalloc.start()
+    for first in range(0, 280_000, 20_000):
+        data = np.frombuffer("".join(f" w{i}" for i in range(first, first + 20_000)).encode(), np.uint8)
+        both.encode(data, np.array([0, len(data)]))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 50e6, kept
